@@ -1,0 +1,13 @@
+-- uses: stg_loans, stg_customers, fct_loan_originations, dim_borrowers, product_cells
+-- Penetration share and profit rank of each cell within its income tier and state.
+SELECT grade, loan_purpose, term_months, income_tier, risk_segment, state, total_loans, unique_borrowers,
+       total_volume, avg_loan_size,
+       unique_borrowers::DOUBLE / nullif(sum(unique_borrowers) OVER (PARTITION BY income_tier, state), 0)
+           AS product_penetration_rate,
+       avg_interest_rate, total_net_revenue, avg_revenue_per_loan, default_count,
+       default_count::DOUBLE / nullif(total_loans, 0) AS default_rate,
+       total_losses,
+       total_net_revenue - total_losses AS net_profit,
+       rank() OVER (PARTITION BY income_tier, state
+                    ORDER BY total_net_revenue - total_losses DESC NULLS FIRST)::BIGINT AS profitability_rank
+FROM product_cells

@@ -1,0 +1,47 @@
+"""Plain-SQL statements of what each table and report computes.
+
+Each ``<name>.sql`` file beside this module states one table or report as a
+single SELECT over the raw tables (registered as views under their own
+names). They serve as an independent statement of the rules for testing the
+DataFrame plans on other engines. A first-line comment ``-- uses: a, b``
+names the tables the statement reads; ``sql_for`` prefixes those as CTEs.
+``{region:COL}`` expands to the region rule applied to COL, and ``{name}``
+placeholders are filled from keyword arguments.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+_REGION = re.compile(r"\{region:([A-Za-z_][A-Za-z_0-9.]*)\}")
+
+
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def _body(name: str, params: dict) -> str:
+    text = _text(name)
+    region = _text("region_of_state").split("\n", 1)[1].strip()
+    text = _REGION.sub(lambda m: "(" + region.replace("{state}", m.group(1)) + ")", text)
+    for key, value in params.items():
+        text = text.replace("{" + key + "}", str(value))
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def uses(name: str) -> list[str]:
+    match = _USES.search(_text(name))
+    return [u.strip() for u in match.group(1).split(",")] if match else []
+
+
+def sql_for(name: str, **params) -> str:
+    """A standalone SELECT for ``name`` over the raw-table views."""
+    deps = uses(name)
+    body = _body(name, params)
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{dep} AS (\n{_body(dep, params)}\n)" for dep in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
