@@ -14,12 +14,15 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.plans import builds as B
+from loanbook.plans import checks as CK
 from loanbook.plans import dimensions as D
 from loanbook.plans import facts as FC
+from loanbook.plans import insights as I
 from loanbook.plans import marts as M
 from loanbook.plans import staging as S
-from loanbook.session import shared_dir
-from loanbook.sources.raw import read_raw
+from loanbook.session import run_folder, shared_dir
+from loanbook.sources.raw import raw_schema_report, read_raw
 from loanbook.sources.store import TableStore
 
 # Scoring date used by the segmentation reports when none is given.
@@ -174,3 +177,304 @@ def mart_customer_segmentation(spark: SparkSession, raw_dir: str, as_of: dt.date
     """Customer-segmentation mart scored at ``as_of``, written to the warehouse."""
     configure(spark)
     return publish(spark, raw_dir, "mart_customer_segmentation", customer_segmentation_plan(spark, raw_dir, as_of))
+
+
+# -- builds ------------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, raw_dir: str, *names: str) -> list[DataFrame]:
+    return [read_raw(spark, raw_dir, name) for name in names]
+
+
+def run_store(spark: SparkSession, job: str) -> TableStore:
+    """A fresh store for one run of ``job`` (incremental jobs start from a first load)."""
+    return TableStore(spark, run_folder(spark, job))
+
+
+def full_build(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+               store: TableStore | None = None) -> DataFrame:
+    """Write all thirteen tables from the raw tables; one (table_name, row_count) row per table."""
+    configure(spark)
+    loans, payments, customers = _raw(spark, raw_dir, "raw_loans", "raw_payments", "raw_customers")
+    return B.full_build(spark, loans, payments, customers, store or warehouse(spark, raw_dir), as_of)
+
+
+def incremental_build(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                      store: TableStore | None = None) -> DataFrame:
+    """First build from the raw tables, then a later run merging the loan and payment updates."""
+    configure(spark)
+    loans, payments, customers, loan_updates, payment_updates = _raw(
+        spark, raw_dir, "raw_loans", "raw_payments", "raw_customers", "loan_updates", "payment_updates")
+    return B.incremental_build(spark, loans, payments, customers, loan_updates, payment_updates,
+                               store or run_store(spark, "incremental_build"), as_of)
+
+
+def _fresh_fact_loans(spark: SparkSession, raw_dir: str, table: str = "loan_updates") -> DataFrame:
+    return FC.fct_loan_originations(S.stg_loans(read_raw(spark, raw_dir, table)))
+
+
+def _fresh_fact_payments(spark: SparkSession, raw_dir: str, table: str = "payment_updates") -> DataFrame:
+    return FC.fct_payments(S.stg_payments(read_raw(spark, raw_dir, table)))
+
+
+def fct_loan_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loan fact loaded from raw loans, then merged with the loan updates by loan_id."""
+    configure(spark)
+    store = store or run_store(spark, "fct_loan_upsert")
+    if not store.exists("fct_loan_originations"):
+        store.write("fct_loan_originations", loans_plan(spark, raw_dir))
+    return B.refresh_fact(store, "fct_loan_originations", _fresh_fact_loans(spark, raw_dir), "loan_id")
+
+
+def fct_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Payment fact loaded from raw payments, then merged with the payment updates by payment_id."""
+    configure(spark)
+    store = store or run_store(spark, "fct_payment_upsert")
+    if not store.exists("fct_payments"):
+        store.write("fct_payments", FC.fct_payments(staged_payments(spark, raw_dir)))
+    return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id")
+
+
+def fct_loan_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loan fact rebuilt over raw loans plus every update row, without merging."""
+    configure(spark)
+    loans, updates = _raw(spark, raw_dir, "raw_loans", "loan_updates")
+    rebuilt = FC.fct_loan_originations(S.stg_loans(loans.unionByName(updates)))
+    return B.full_refresh(warehouse(spark, raw_dir), "fct_loan_full_refresh", rebuilt)
+
+
+def fct_payment_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment fact rebuilt over raw payments plus every update row, without merging."""
+    configure(spark)
+    payments, updates = _raw(spark, raw_dir, "raw_payments", "payment_updates")
+    rebuilt = FC.fct_payments(S.stg_payments(payments.unionByName(updates)))
+    return B.full_refresh(warehouse(spark, raw_dir), "fct_payment_full_refresh", rebuilt)
+
+
+def _batched(spark: SparkSession, raw_dir: str, fact: str, base: DataFrame, updates_table: str,
+             fresh: DataFrame, key: str) -> DataFrame:
+    store = run_store(spark, f"batched_{fact}")
+    store.write(fact, base)
+    target = store.read(fact)
+    log, final = B.daily_batch_log(target, read_raw(spark, raw_dir, updates_table), fresh, key)
+    store.write(f"{fact}_batch_log", log)
+    store.write(fact, final)
+    return store.read(f"{fact}_batch_log").orderBy("batch_date")
+
+
+def batched_loan_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loan updates replayed as daily incremental runs; one log row per load day."""
+    configure(spark)
+    return _batched(spark, raw_dir, "fct_loan_originations", loans_plan(spark, raw_dir), "loan_updates",
+                    _fresh_fact_loans(spark, raw_dir), "loan_id")
+
+
+def batched_payment_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment updates replayed as daily incremental runs; one log row per load day."""
+    configure(spark)
+    return _batched(spark, raw_dir, "fct_payments", FC.fct_payments(staged_payments(spark, raw_dir)),
+                    "payment_updates", _fresh_fact_payments(spark, raw_dir), "payment_id")
+
+
+def _marks(spark: SparkSession, raw_dir: str) -> tuple:
+    from loanbook.operators.merge import high_water_mark
+    return (high_water_mark(loans_plan(spark, raw_dir)),
+            high_water_mark(FC.fct_payments(staged_payments(spark, raw_dir))))
+
+
+def delta_key_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keys repeated among the update rows a fact merge would apply, with their version counts."""
+    configure(spark)
+    loan_mark, payment_mark = _marks(spark, raw_dir)
+    loan_updates, payment_updates = _raw(spark, raw_dir, "loan_updates", "payment_updates")
+    loans = B.delta_versions(loan_updates, lambda df: df.where(df["loan_amnt"] > 0), loan_mark,
+                             "loan_id", "loan_updates")
+    payments = B.delta_versions(payment_updates, lambda df: df.where(df["payment_amnt"].isNotNull()),
+                                payment_mark, "payment_id", "payment_updates")
+    return loans.unionByName(payments)
+
+
+def skipped_late_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Update rows an incremental run skips: no load time, or loaded at or before the fact's mark."""
+    configure(spark)
+    loan_mark, payment_mark = _marks(spark, raw_dir)
+    loans = B.skipped_rows(S.stg_loans(read_raw(spark, raw_dir, "loan_updates")), loan_mark, "loan_id",
+                           "loan_updates")
+    payments = B.skipped_rows(S.stg_payments(read_raw(spark, raw_dir, "payment_updates")), payment_mark,
+                              "payment_id", "payment_updates")
+    return loans.unionByName(payments)
+
+
+def borrower_history_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members whose staging-based history disagrees with the merged loan fact after an incremental run."""
+    configure(spark)
+    loans, customers, updates = _raw(spark, raw_dir, "raw_loans", "raw_customers", "loan_updates")
+    borrowers = D.dim_borrowers(S.stg_customers(customers), S.stg_loans(loans.unionByName(updates)))
+    merged = B.plan_merge(FC.fct_loan_originations(S.stg_loans(loans)),
+                          FC.fct_loan_originations(S.stg_loans(updates)), "loan_id").merged
+    return B.history_drift(borrowers, merged)
+
+
+# -- data checks ------------------------------------------------------------------------------
+
+def _raw_three(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    names = ["raw_loans", "raw_payments", "raw_customers"]
+    return dict(zip(names, _raw(spark, raw_dir, *names)))
+
+
+def raw_key_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Key values held by more than one row in the raw tables."""
+    configure(spark)
+    return CK.raw_key_duplicates(_raw_three(spark, raw_dir))
+
+
+def raw_key_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows without a key, per raw table."""
+    configure(spark)
+    return CK.raw_key_nulls(_raw_three(spark, raw_dir))
+
+
+def unmapped_loan_statuses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw loan statuses outside the known seven."""
+    configure(spark)
+    return CK.unmapped_loan_statuses(read_raw(spark, raw_dir, "raw_loans"))
+
+
+def negative_loan_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw loans with a negative amount."""
+    configure(spark)
+    return CK.negative_loan_amounts(read_raw(spark, raw_dir, "raw_loans"))
+
+
+def orphan_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean loans with a missing or unknown member."""
+    configure(spark)
+    return CK.orphan_loans(staged_loans(spark, raw_dir), staged_customers(spark, raw_dir))
+
+
+def orphan_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean payments pointing at no raw loan."""
+    configure(spark)
+    return CK.orphan_payments(staged_payments(spark, raw_dir), read_raw(spark, raw_dir, "raw_loans"))
+
+
+def quality_report(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Builds all tables, then evaluates the 23 data tests over raw and built tables."""
+    configure(spark)
+    store = run_store(spark, "quality_report")
+    full_build(spark, raw_dir, as_of, store=store)
+    tables = _raw_three(spark, raw_dir)
+    for name in CK.QUALITY_CHECKS:
+        if name not in tables:
+            tables[name] = store.read(name)
+    return CK.quality_report(tables)
+
+
+def raw_schema_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Problems of the stored raw tables against their declared schemas; empty when they conform."""
+    return raw_schema_report(spark, raw_dir, ["raw_loans", "raw_payments", "raw_customers"])
+
+
+# Clock and age limits used by the freshness report when none are given.
+DEFAULT_NOW = dt.datetime(2025, 4, 1, 0, 0, 0)
+DEFAULT_WARN_AFTER = dt.timedelta(hours=12)
+DEFAULT_ERROR_AFTER = dt.timedelta(hours=24)
+
+
+def source_freshness(spark: SparkSession, raw_dir: str, now: dt.datetime = DEFAULT_NOW,
+                     warn_after: dt.timedelta = DEFAULT_WARN_AFTER,
+                     error_after: dt.timedelta = DEFAULT_ERROR_AFTER) -> DataFrame:
+    """Age of each raw table's newest load against warn and error limits."""
+    configure(spark)
+    return CK.source_freshness(_raw_three(spark, raw_dir), now, warn_after, error_after)
+
+
+# -- reports -----------------------------------------------------------------------------------
+
+def at_risk_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loans in grace or delinquent with unpaid principal."""
+    configure(spark)
+    return I.at_risk_loans(loans_plan(spark, raw_dir))
+
+
+def risk_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Borrowers and borrowing per risk segment and income tier."""
+    configure(spark)
+    return I.risk_segment_summary(borrowers_plan(spark, raw_dir))
+
+
+def regional_penetration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Purpose penetration among each region's borrowers."""
+    configure(spark)
+    return I.regional_penetration(loans_plan(spark, raw_dir))
+
+
+def default_by_dti_region(spark: SparkSession, raw_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Default rate by grade, debt-to-income band and region."""
+    configure(spark)
+    return I.default_by_dti_region(loans_plan(spark, raw_dir), threshold)
+
+
+def single_product_cross_sell_targets(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """High-value cross-sell targets with a single loan purpose."""
+    configure(spark)
+    return I.single_product_cross_sell_targets(customer_segmentation_plan(spark, raw_dir, as_of))
+
+
+def monthly_growth_by_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """True month-over-month growth per grade and purpose series."""
+    configure(spark)
+    return I.monthly_growth_by_series(loans_plan(spark, raw_dir))
+
+
+def top_product_per_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Most profitable product cells per income tier and state."""
+    configure(spark)
+    return I.top_product_per_segment(product_penetration_plan(spark, raw_dir))
+
+
+def sales_action_summary(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers and revenue per sales action and priority."""
+    configure(spark)
+    return I.sales_action_summary(customer_segmentation_plan(spark, raw_dir, as_of))
+
+
+def portfolio_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One-line portfolio headline."""
+    configure(spark)
+    return I.portfolio_totals(loans_plan(spark, raw_dir))
+
+
+def state_risk_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """States ranked by default rate."""
+    configure(spark)
+    return I.state_risk_ranking(loans_plan(spark, raw_dir))
+
+
+def loan_payment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-loan payment behaviour."""
+    configure(spark)
+    return I.loan_payment_summary(staged_payments(spark, raw_dir))
+
+
+def payment_monthly_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly payment volume by classification."""
+    configure(spark)
+    return I.payment_monthly_summary(staged_payments(spark, raw_dir))
+
+
+def late_payment_rate_by_grade(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late and missed payment shares by loan grade."""
+    configure(spark)
+    return I.late_payment_rate_by_grade(staged_payments(spark, raw_dir), loans_plan(spark, raw_dir))
+
+
+def product_penetration_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct borrowers and penetration per product and segment cell."""
+    configure(spark)
+    return M.product_penetration_approx(loans_plan(spark, raw_dir), borrowers_plan(spark, raw_dir))
+
+
+def borrowers_by_region_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loans and approximate distinct borrowers per region and origination year."""
+    configure(spark)
+    return I.borrowers_by_region_approx(loans_plan(spark, raw_dir))

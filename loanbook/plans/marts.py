@@ -228,3 +228,24 @@ def mart_customer_segmentation(borrowers: DataFrame, loans: DataFrame, as_of: dt
         R.sales_action(r, d, "product_diversity", "days_since_last_loan").alias("sales_action"),
         R.rm_priority(r, d).alias("rm_priority"),
     )
+
+
+def product_penetration_approx(loans: DataFrame, borrowers: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Product penetration with approximate distinct borrowers (HyperLogLog++).
+
+    Same cells and pairing as the product-penetration mart; ``total_loans`` is
+    exact. Distinct borrowers are estimated with relative standard deviation
+    ``rsd``, which keeps the sketch a fixed size per cell instead of an exact
+    distinct set.
+    """
+    loan_keys = ["grade", "loan_purpose", "term_months", "state"]
+    borrower_keys = ["income_tier", "risk_segment"]
+    pairs = pair_partials(loans.select("member_id", *loan_keys), borrowers.select("member_id", *borrower_keys),
+                          loan_keys, borrower_keys, {"n": F.count(F.lit(1))})
+    cells = pairs.groupBy(*PENETRATION_KEYS).agg(
+        weighted_sum("n").alias("total_loans"),
+        F.approx_count_distinct("member_id", rsd).alias("approx_unique_borrowers"))
+    segment = Window.partitionBy("income_tier", "state")
+    return cells.select(*PENETRATION_KEYS, "total_loans", "approx_unique_borrowers",
+                        R.safe_ratio("approx_unique_borrowers", F.sum("approx_unique_borrowers").over(segment))
+                        .alias("approx_penetration_rate"))

@@ -7,8 +7,11 @@ when a commit record naming it is appended to ``<root>/_commits``. A build
 that writes many tables commits them together in one record file, so readers
 see either all of the new tables or none of them.
 
+Append-only tables (such as loaded CSV batches) keep every committed version,
+and ``read_all`` reads them together.
+
 The commit log is a small Parquet table (one row per table per commit); the
-driver only ever reads that log, never table data.
+Spark driver only ever reads that log, never table data.
 """
 
 from __future__ import annotations
@@ -74,6 +77,16 @@ class TableStore:
             raise KeyError(f"table {table} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(table, versions[table][0]))
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """Every committed version of an append-only table, as one table."""
+        log = self.commits()
+        if log is None:
+            return None
+        versions = [r["version"] for r in log.where(F.col("table_name") == table).select("version").distinct().collect()]
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self.version_path(table, v) for v in sorted(versions)])
+
     def row_count(self, table: str) -> int:
         return self.current_versions()[table][1]
 
