@@ -1,0 +1,3 @@
+-- uses: stg_loans, stg_customers, fct_loan_originations, dim_borrowers, product_cells, mart_product_penetration
+-- Cells ranked first by profit in their income tier and state.
+SELECT * FROM mart_product_penetration WHERE profitability_rank = 1
