@@ -19,6 +19,7 @@ from loanbook.plans import checks as CK
 from loanbook.plans import dimensions as D
 from loanbook.plans import facts as FC
 from loanbook.plans import insights as I
+from loanbook.plans import loading as L
 from loanbook.plans import marts as M
 from loanbook.plans import staging as S
 from loanbook.session import run_folder, shared_dir
@@ -478,3 +479,34 @@ def borrowers_by_region_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loans and approximate distinct borrowers per region and origination year."""
     configure(spark)
     return I.borrowers_by_region_approx(loans_plan(spark, raw_dir))
+
+
+# -- loading CSV files ----------------------------------------------------------------------
+
+# Load time stamped on loaded CSV rows when none is given.
+DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 2, 6, 0, 0)
+
+
+def _csv_plan(spark: SparkSession, raw_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> L.CsvLoadPlan:
+    lines, loans = _raw(spark, raw_dir, "loan_csv_lines", "raw_loans")
+    return L.plan_csv_load(lines, loans, load_time)
+
+
+def loan_csv_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Non-header CSV lines that cannot become a raw loan row, unchanged."""
+    configure(spark)
+    return _csv_plan(spark, raw_dir).rejects
+
+
+def assign_loan_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loan id of every accepted CSV line: the supplied one, or a new unused one."""
+    configure(spark)
+    return _csv_plan(spark, raw_dir).ids
+
+
+def raw_loan_csv_load(spark: SparkSession, raw_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                      store: TableStore | None = None) -> DataFrame:
+    """Load the CSV files not loaded before; return the raw loan rows appended."""
+    configure(spark)
+    lines, loans = _raw(spark, raw_dir, "loan_csv_lines", "raw_loans")
+    return L.load_loan_csv(store or run_store(spark, "raw_loan_csv_load"), lines, loans, load_time)

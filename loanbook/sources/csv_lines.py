@@ -54,26 +54,28 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 def parse_loan_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its typed fields and an ``accepted`` flag.
 
-    Line 1 of each file is its header and is dropped here.
+    Line 1 of each file is its header and is dropped here. The line is split
+    and unquoted once, into an array; the typed columns and the rejection
+    test then read its elements.
     """
     n = len(LOAN_CSV_COLUMNS)
     types = {f.name: f.dataType for f in RAW_LOANS.fields}
     body = lines.where(F.col("line_number") != 1)
     well_formed = (F.length("line") > 0) & F.col("line").rlike(_line_pattern(n))
-    with_fields = body.select("file_name", "line_number", "line", well_formed.alias("_ok"),
-                              F.when(well_formed, split_fields(F.col("line"))).alias("_f"))
-    texts = {name: unquote(F.col("_f")[i]) for i, name in enumerate(LOAN_CSV_COLUMNS)}
-    typed = with_fields.select(
+    texts = F.transform(split_fields(F.col("line")), unquote)
+    split = body.select("file_name", "line_number", "line", well_formed.alias("_ok"),
+                        F.when(well_formed, texts).alias("_t"))
+    typed = split.select(
         "file_name", "line_number", "line", "_ok",
-        *[texts[name].alias(f"_t_{name}") for name in LOAN_CSV_COLUMNS])
-    converted = [_convert(F.col(f"_t_{name}"), types[name]).alias(name) for name in LOAN_CSV_COLUMNS]
-    bad = [F.col(f"_t_{name}").isNotNull() & _convert(F.col(f"_t_{name}"), types[name]).isNull()
+        *[F.col("_t")[i].alias(f"_t_{name}") for i, name in enumerate(LOAN_CSV_COLUMNS)],
+        *[_convert(F.col("_t")[i], types[name]).alias(name) for i, name in enumerate(LOAN_CSV_COLUMNS)])
+    bad = [F.col(f"_t_{name}").isNotNull() & F.col(name).isNull()
            for name in LOAN_CSV_COLUMNS if not isinstance(types[name], T.StringType)]
     any_bad = bad[0]
     for b in bad[1:]:
         any_bad = any_bad | b
     accepted = F.col("_ok") & ~F.coalesce(any_bad, F.lit(False))
-    return typed.select("file_name", "line_number", "line", accepted.alias("accepted"), *converted)
+    return typed.select("file_name", "line_number", "line", accepted.alias("accepted"), *LOAN_CSV_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
