@@ -22,9 +22,11 @@ from loanbook.plans import insights as I
 from loanbook.plans import loading as L
 from loanbook.plans import marts as M
 from loanbook.plans import staging as S
+from loanbook.schemas import RAW_LOANS, RAW_PAYMENTS
 from loanbook.session import run_folder, shared_dir
-from loanbook.sources.raw import raw_schema_report, read_raw
+from loanbook.sources.raw import raw_schema_report, read_raw, table_path
 from loanbook.sources.store import TableStore
+from loanbook.streaming import arrivals as ST
 
 # Scoring date used by the segmentation reports when none is given.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -510,3 +512,59 @@ def raw_loan_csv_load(spark: SparkSession, raw_dir: str, load_time: dt.datetime
     configure(spark)
     lines, loans = _raw(spark, raw_dir, "loan_csv_lines", "raw_loans")
     return L.load_loan_csv(store or run_store(spark, "raw_loan_csv_load"), lines, loans, load_time)
+
+
+# -- streams --------------------------------------------------------------------------------
+#
+# Each stream reads its source (by default the update table under ``raw_dir``;
+# any folder where files arrive can be given as ``source``) and runs until every
+# file present has been processed. Passing the same ``root`` or ``store`` again
+# resumes from the checkpoint kept there: files already processed are skipped.
+
+def _append_stream(spark: SparkSession, raw_dir: str, job: str, table: str, schema, clean,
+                   root: str | None, source: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    root = (root or run_folder(spark, job)).rstrip("/")
+    arrivals = ST.read_arrivals(spark, source or table_path(raw_dir, table), schema, max_files_per_trigger)
+    ST.append_stream(clean(arrivals), f"{root}/table", f"{root}/_checkpoint")
+    return ST.streamed_rows(spark, f"{root}/table")
+
+
+def stream_loan_staging(spark: SparkSession, raw_dir: str, root: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving loan records cleaned as stg_loans does and appended to a staging table."""
+    configure(spark)
+    return _append_stream(spark, raw_dir, "stream_loan_staging", "loan_updates", RAW_LOANS, S.stg_loans,
+                          root, source, max_files_per_trigger)
+
+
+def stream_payment_staging(spark: SparkSession, raw_dir: str, root: str | None = None, source: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving payment records cleaned as stg_payments does and appended to a staging table."""
+    configure(spark)
+    return _append_stream(spark, raw_dir, "stream_payment_staging", "payment_updates", RAW_PAYMENTS,
+                          S.stg_payments, root, source, max_files_per_trigger)
+
+
+def stream_loan_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Loan fact loaded from raw loans, then merged with arriving loan records batch by batch."""
+    configure(spark)
+    store = store or run_store(spark, "stream_loan_upsert")
+    arrivals = ST.read_arrivals(spark, source or table_path(raw_dir, "loan_updates"), RAW_LOANS,
+                                max_files_per_trigger)
+    fresh = FC.fct_loan_originations(S.stg_loans(arrivals))
+    return ST.merge_stream(store, "fct_loan_originations", "loan_id", fresh,
+                           f"{store.root}/_checkpoints/fct_loan_originations",
+                           initial=lambda: loans_plan(spark, raw_dir))
+
+
+def stream_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payment fact loaded from raw payments, then merged with arriving payment records batch by batch."""
+    configure(spark)
+    store = store or run_store(spark, "stream_payment_upsert")
+    arrivals = ST.read_arrivals(spark, source or table_path(raw_dir, "payment_updates"), RAW_PAYMENTS,
+                                max_files_per_trigger)
+    fresh = FC.fct_payments(S.stg_payments(arrivals))
+    return ST.merge_stream(store, "fct_payments", "payment_id", fresh, f"{store.root}/_checkpoints/fct_payments",
+                           initial=lambda: FC.fct_payments(staged_payments(spark, raw_dir)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOADED_AT = "loaded_at"
@@ -51,16 +51,21 @@ def late_rows(delta: DataFrame, mark: dt.datetime | None, col: str = LOADED_AT)
     return delta.where(c.isNull() | (c <= F.lit(mark)) if mark is not None else c.isNull())
 
 
-def latest_per_key(rows: DataFrame, key: str, col: str = LOADED_AT) -> DataFrame:
-    """One row per key: the greatest ``col`` wins; exact repeats collapse.
+def version_order(rows: DataFrame, key: str, col: str = LOADED_AT) -> Column:
+    """The ordering of a key's versions: load time first, then every other column.
 
-    Ties on ``col`` between different rows are broken by the remaining columns,
-    so the choice is deterministic.
+    The greatest value wins a merge, so ties in load time between differing
+    rows are settled the same way whatever order the rows arrive in.
     """
     others = [c for c in rows.columns if c not in (key, col)]
-    best = F.max(F.struct(F.col(col), *[F.col(c) for c in others])).alias("_best")
-    picked = rows.groupBy(key).agg(best)
-    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in [col, *others]]).select(*rows.columns)
+    return F.struct(F.col(col), *[F.col(c) for c in others])
+
+
+def latest_per_key(rows: DataFrame, key: str, col: str = LOADED_AT) -> DataFrame:
+    """One row per key: the greatest ``version_order`` wins; exact repeats collapse."""
+    picked = rows.groupBy(key).agg(F.max(version_order(rows, key, col)).alias("_best"))
+    ordered = [col, *[c for c in rows.columns if c not in (key, col)]]
+    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in ordered]).select(*rows.columns)
 
 
 def upsert(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
@@ -75,17 +80,18 @@ def upsert(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
 
 
 def merge_latest_wins(target: DataFrame, arriving: DataFrame, key: str, col: str = LOADED_AT) -> DataFrame:
-    """Merge where an arriving row replaces the stored one only if it is newer.
+    """Merge where an arriving row replaces the stored one only if it is a newer version.
 
     Used by the streaming merge: batches may arrive in any order, so a row
-    loaded earlier than the stored version of its key must not replace it.
-    Replaying a batch gives the same table.
+    that ranks below the stored version of its key must not replace it.
+    Applying the same rows again, or the batches in another order, gives the
+    same table as one merge of all of them.
     """
     newest = latest_per_key(arriving, key, col)
-    stored = target.select(key, F.col(col).alias("_stored_at"))
+    stored = target.select(key, version_order(target, key, col).alias("_stored"))
     fresher = (newest.join(stored, key, "left")
-               .where(F.col("_stored_at").isNull() | (F.col(col) > F.col("_stored_at")))
-               .drop("_stored_at"))
+               .where(F.col("_stored").isNull() | (version_order(newest, key, col) > F.col("_stored")))
+               .drop("_stored"))
     return upsert(target, fresher, key)
 
 
