@@ -257,10 +257,8 @@ def _batched(spark: SparkSession, raw_dir: str, fact: str, base: DataFrame, upda
              fresh: DataFrame, key: str) -> DataFrame:
     store = run_store(spark, f"batched_{fact}")
     store.write(fact, base)
-    target = store.read(fact)
-    log, final = B.daily_batch_log(target, read_raw(spark, raw_dir, updates_table), fresh, key)
+    log = B.daily_runs(store, fact, read_raw(spark, raw_dir, updates_table), fresh, key)
     store.write(f"{fact}_batch_log", log)
-    store.write(fact, final)
     return store.read(f"{fact}_batch_log").orderBy("batch_date")
 
 

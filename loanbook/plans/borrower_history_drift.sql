@@ -1,0 +1,13 @@
+-- uses: stg_loans, stg_customers, fct_loan_originations, upd_stg=stg_loans(raw_loans->loan_updates), upd_fct=fct_loan_originations(stg_loans->upd_stg), fct_loan_upsert, loans_with_updates, stg_all=stg_loans(raw_loans->loans_with_updates), dim_all=dim_borrowers(stg_loans->stg_all)
+-- Members whose staging-based loan history differs from their rows in the merged loan fact.
+WITH history AS (
+    SELECT member_id, max(total_loans) AS history_loans FROM dim_all GROUP BY member_id
+),
+facts AS (
+    SELECT member_id, count(*)::BIGINT AS fact_loans FROM fct_loan_upsert
+    WHERE member_id IS NOT NULL GROUP BY member_id
+)
+SELECT h.member_id, h.history_loans, coalesce(f.fact_loans, 0)::BIGINT AS fact_loans,
+       (h.history_loans - coalesce(f.fact_loans, 0))::BIGINT AS difference
+FROM history AS h LEFT JOIN facts AS f ON h.member_id = f.member_id
+WHERE h.history_loans <> coalesce(f.fact_loans, 0)

@@ -164,42 +164,57 @@ def full_refresh(store: TableStore, name: str, rebuilt: DataFrame) -> DataFrame:
     return store.read(name)
 
 
-BATCH_LOG_SCHEMA = ["batch_date", "source_rows", "applied", "inserted", "replaced"]
+BATCH_LOG_SCHEMA = T.StructType([
+    T.StructField("batch_date", T.DateType()), T.StructField("applied", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+])
 
 
-def daily_batch_log(target: DataFrame, raw_updates: DataFrame, fresh: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Replay arriving rows as daily incremental runs in load-day order.
+def daily_runs(store: TableStore, fact: str, raw_updates: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+    """Replay arriving rows as one incremental run per load day, in day order.
 
-    Returns (log, final table). One log row per calendar day of ``loaded_at``
-    in ``raw_updates``: source rows, keys applied, inserted and replaced.
+    ``fresh`` is ``raw_updates`` staged and shaped as fact rows. The rows are
+    first written once, partitioned by the calendar day of ``loaded_at``, so
+    each run reads only its own day. Each run merges its day into the stored
+    fact exactly as a one-shot refresh would (strict high-water mark, newest
+    row per key, replace or insert) and writes the fact before the next day
+    starts, so a replay that stops part way resumes where it stopped: days
+    already applied fall at or below the mark and change nothing.
 
-    Runs in one pass instead of one merge per day. Each day's run counts rows
-    strictly after the mark left by the previous run; that mark is the greater
-    of the starting mark and every earlier day's newest staged row, and every
-    earlier day ends before this day starts, so a row counts in its daily run
-    exactly when it is after the starting mark. A key's first counted day is
-    the run that inserts it (unless the starting table has it); later runs
-    replace it, and the last table equals the one-shot merge.
+    Returns the log: one row per load day with non-NULL ``loaded_at``, with
+    the day's source rows and the keys applied, inserted and replaced.
     """
-    mark = MG.high_water_mark(target)
+    spark = store.spark
     day = F.to_date(F.col(MG.LOADED_AT))
     source_rows = (raw_updates.where(F.col(MG.LOADED_AT).isNotNull())
                    .groupBy(day.alias("batch_date")).agg(F.count(F.lit(1)).alias("source_rows")))
-    counted = MG.counted_rows(fresh, mark, target_is_empty=False)
-    applied_keys = counted.select(day.alias("batch_date"), key).distinct()
-    first_day = applied_keys.groupBy(key).agg(F.min("batch_date").alias("first_day"))
-    new_keys = first_day.join(target.select(key), key, "left_anti")
-    inserted = new_keys.groupBy(F.col("first_day").alias("batch_date")).agg(F.count(F.lit(1)).alias("inserted"))
-    applied = applied_keys.groupBy("batch_date").agg(F.count(F.lit(1)).alias("applied"))
-    zero = F.lit(0).cast("long")
-    log = (source_rows.join(applied, "batch_date", "left").join(inserted, "batch_date", "left")
-           .select("batch_date", "source_rows",
-                   F.coalesce("applied", zero).alias("applied"),
-                   F.coalesce("inserted", zero).alias("inserted"),
-                   (F.coalesce("applied", zero) - F.coalesce("inserted", zero)).alias("replaced"))
-           .orderBy("batch_date"))
-    final = MG.upsert(target, MG.latest_per_key(counted, key), key)
-    return log, final
+    by_day_version, _ = store.stage(f"{fact}_arrivals", fresh.where(F.col(MG.LOADED_AT).isNotNull())
+                                    .withColumn("batch_date", day), partition_by=["batch_date"])
+    by_day = spark.read.parquet(store.version_path(f"{fact}_arrivals", by_day_version))
+    # One row per calendar day with staged rows: bounded by the calendar, not by the data.
+    days = (by_day.groupBy("batch_date").agg(F.max(MG.LOADED_AT).alias("newest"))
+            .orderBy("batch_date").collect())
+    mark = MG.high_water_mark(store.read(fact))
+    log = []
+    for row in days:
+        batch_date = row["batch_date"]
+        if mark is not None and row["newest"] <= mark:
+            continue
+        counted = MG.counted_rows(by_day.where(F.col("batch_date") == F.lit(batch_date)).drop("batch_date"),
+                                  mark, target_is_empty=False)
+        winners = MG.latest_per_key(counted, key)
+        applied = winners.count()
+        before = store.row_count(fact)
+        after = store.write(fact, MG.upsert(store.read(fact), winners, key))
+        mark = row["newest"]
+        log.append((batch_date, applied, after - before))
+    runs = spark.createDataFrame(log, BATCH_LOG_SCHEMA)
+    return (source_rows.join(runs, "batch_date", "left")
+            .select("batch_date", "source_rows",
+                    F.coalesce("applied", F.lit(0).cast("long")).alias("applied"),
+                    F.coalesce("inserted", F.lit(0).cast("long")).alias("inserted"),
+                    (F.coalesce("applied", F.lit(0).cast("long"))
+                     - F.coalesce("inserted", F.lit(0).cast("long"))).alias("replaced")))
 
 
 def delta_versions(fresh_raw: DataFrame, staged_filter, mark: dt.datetime | None, key: str,

@@ -38,6 +38,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, tuple[str, int]] | None = None
 
     # -- paths -----------------------------------------------------------
     def _commits_path(self) -> str:
@@ -59,14 +60,20 @@ class TableStore:
             return None
 
     def current_versions(self) -> dict[str, tuple[str, int]]:
-        """Latest committed version and row count of each table."""
-        log = self.commits()
-        if log is None:
-            return {}
-        latest = (log.groupBy("table_name")
-                  .agg(F.max_by(F.struct("version", "row_count"), F.struct("committed_at", "version")).alias("v"))
-                  .collect())
-        return {r["table_name"]: (r["v"]["version"], r["v"]["row_count"]) for r in latest}
+        """Latest committed version and row count of each table.
+
+        The commit log is read once per store object; this object's own
+        commits then update the map it keeps.
+        """
+        if self._versions is None:
+            log = self.commits()
+            if log is None:
+                return {}
+            latest = (log.groupBy("table_name")
+                      .agg(F.max_by(F.struct("version", "row_count"), F.struct("committed_at", "version")).alias("v"))
+                      .collect())
+            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["row_count"]) for r in latest}
+        return dict(self._versions)
 
     def exists(self, table: str) -> bool:
         return table in self.current_versions()
@@ -112,8 +119,11 @@ class TableStore:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, version, int(count), now) for name, (version, count) in staged.items()]
+        versions = self.current_versions()
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._commits_path()))
+        versions.update(staged)
+        self._versions = versions
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write and commit one table, replacing its previous version; return rows."""
