@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.times import ntz_literal
+
 LOADED_AT = "loaded_at"
 
 
@@ -42,13 +44,13 @@ def counted_rows(delta: DataFrame, mark: dt.datetime | None, target_is_empty: bo
         return delta
     if mark is None:
         return delta.where(F.col(col).isNotNull())
-    return delta.where(F.col(col) > F.lit(mark))
+    return delta.where(F.col(col) > ntz_literal(mark))
 
 
 def late_rows(delta: DataFrame, mark: dt.datetime | None, col: str = LOADED_AT) -> DataFrame:
     """Rows a merge skips: NULL load time, or loaded at or before the mark."""
     c = F.col(col)
-    return delta.where(c.isNull() | (c <= F.lit(mark)) if mark is not None else c.isNull())
+    return delta.where(c.isNull() | (c <= ntz_literal(mark)) if mark is not None else c.isNull())
 
 
 def version_order(rows: DataFrame, key: str, col: str = LOADED_AT) -> Column:

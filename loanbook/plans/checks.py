@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import rules as R
+from loanbook.functions.times import ntz_literal
 from loanbook.operators.quality import Check, check_non_negative, check_unique, failure_counts
 
 RAW_KEY_COLUMNS = {"raw_loans": "loan_id", "raw_payments": "payment_id", "raw_customers": "member_id"}
@@ -107,12 +108,12 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 def source_freshness(tables: dict[str, DataFrame], now: dt.datetime, warn_after: dt.timedelta,
                      error_after: dt.timedelta) -> DataFrame:
     """Age of each raw table's newest load, graded pass, warn or error."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     parts = []
     for name in RAW_KEY_COLUMNS:
         newest = tables[name].agg(F.max("loaded_at").alias("max_loaded_at"))
-        age = (F.unix_micros(now_lit.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
-        seconds = F.when(age >= 0, F.floor(age / 1_000_000)).otherwise(F.ceil(age / 1_000_000)).cast("long")
+        # Whole seconds, truncated toward zero; NTZ times need no time zone.
+        seconds = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit)
         parts.append(newest.select(
             F.lit(name).alias("table_name"), "max_loaded_at", seconds.alias("age_seconds")))
     out = _union(parts)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.functions.times import ntz_literal
 from loanbook.schemas import LOAN_CSV_COLUMNS, RAW_LOANS
 
 # One CSV field: a quoted field (inner quotes doubled) or an unquoted field
@@ -108,4 +109,4 @@ def assign_ids(accepted: DataFrame, existing_ids: DataFrame) -> DataFrame:
 
 def accepted_loans(parsed_with_ids: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Accepted lines as raw loan rows, stamped with the load time."""
-    return parsed_with_ids.select(*LOAN_CSV_COLUMNS, F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"))
+    return parsed_with_ids.select(*LOAN_CSV_COLUMNS, ntz_literal(load_time).alias("loaded_at"))
