@@ -101,12 +101,20 @@ def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- dimensions and facts --------------------------------------------------------
 
-def borrowers_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return D.dim_borrowers(staged_customers(spark, raw_dir), staged_loans(spark, raw_dir))
+def borrowers_plan(spark: SparkSession, raw_dir: str, loans: DataFrame | None = None) -> DataFrame:
+    """Borrower dimension plan; ``loans`` reuses already staged loans."""
+    loans = loans if loans is not None else staged_loans(spark, raw_dir)
+    return D.dim_borrowers(staged_customers(spark, raw_dir), loans)
 
 
-def loans_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return FC.fct_loan_originations(staged_loans(spark, raw_dir))
+def loans_plan(spark: SparkSession, raw_dir: str, loans: DataFrame | None = None) -> DataFrame:
+    """Loan fact plan; ``loans`` reuses already staged loans."""
+    return FC.fct_loan_originations(loans if loans is not None else staged_loans(spark, raw_dir))
+
+
+def _fact_and_borrowers(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    loans = staged_loans(spark, raw_dir)
+    return loans_plan(spark, raw_dir, loans), borrowers_plan(spark, raw_dir, loans)
 
 
 def dim_borrowers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -142,11 +150,11 @@ def fct_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- marts ---------------------------------------------------------------------------
 
 def default_analysis_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.mart_default_analysis(loans_plan(spark, raw_dir), borrowers_plan(spark, raw_dir))
+    return M.mart_default_analysis(*_fact_and_borrowers(spark, raw_dir))
 
 
 def product_penetration_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.mart_product_penetration(loans_plan(spark, raw_dir), borrowers_plan(spark, raw_dir))
+    return M.mart_product_penetration(*_fact_and_borrowers(spark, raw_dir))
 
 
 def portfolio_performance_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -154,7 +162,8 @@ def portfolio_performance_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_segmentation_plan(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return M.mart_customer_segmentation(borrowers_plan(spark, raw_dir), loans_plan(spark, raw_dir), as_of)
+    fact, borrowers = _fact_and_borrowers(spark, raw_dir)
+    return M.mart_customer_segmentation(borrowers, fact, as_of)
 
 
 def mart_default_analysis(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -472,7 +481,7 @@ def late_payment_rate_by_grade(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_penetration_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate distinct borrowers and penetration per product and segment cell."""
     configure(spark)
-    return M.product_penetration_approx(loans_plan(spark, raw_dir), borrowers_plan(spark, raw_dir))
+    return M.product_penetration_approx(*_fact_and_borrowers(spark, raw_dir))
 
 
 def borrowers_by_region_approx(spark: SparkSession, raw_dir: str) -> DataFrame:

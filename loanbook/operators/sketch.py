@@ -1,0 +1,46 @@
+"""Distinct counts per group: a sketch for large groups, exact for small ones.
+
+A HyperLogLog++ sketch keeps a fixed-size state per group however many
+distinct values it sees, so it is the cheap way to count distinct borrowers in
+large groups. Spark's sketch is dense: with only a handful of values in a
+group, two of them falling into one register already costs a whole unit, which
+is a large relative error for a small count. Groups whose estimate is small
+are therefore counted exactly. Such a group has few distinct values, so
+pre-aggregating its (group, value) pairs map-side keeps that shuffle small even
+when the group has many rows.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Estimates below this are replaced by exact counts.
+EXACT_BELOW = 2000
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def distinct_counts(df: DataFrame, keys: list[str], col: str, name: str, rsd: float = 0.01,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """One row per group of ``keys`` with ``name`` = distinct non-NULL ``col``.
+
+    Groups estimated at ``exact_below`` or more keep the sketch estimate
+    (relative standard deviation ``rsd``); smaller groups get the exact count.
+    NULL key values form groups of their own.
+    """
+    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_estimate"))
+    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
+    values = df.select(*keys, col).where(F.col(col).isNotNull())
+    in_small = values.join(small, _null_safe_on(values, small, keys), "left_semi")
+    exact = (in_small.distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
+    joined = estimates.join(exact, _null_safe_on(estimates, exact, keys), "left")
+    return joined.select(*[estimates[k] for k in keys],
+                         F.when(estimates["_estimate"] < exact_below,
+                                F.coalesce(exact["_exact"], F.lit(0).cast("long")))
+                         .otherwise(estimates["_estimate"]).alias(name))

@@ -6,7 +6,12 @@ WITH counted AS (
 ),
 winners AS (
     SELECT * FROM counted
-    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1
+    -- Newest load first; exact ties go to the greater row, column by column, NULL lowest.
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY
+        loaded_at DESC NULLS LAST, loan_id DESC NULLS LAST, payment_date DESC NULLS LAST,
+        payment_amount DESC NULLS LAST, principal_amount DESC NULLS LAST, interest_amount DESC NULLS LAST,
+        late_fee_amount DESC NULLS LAST, outstanding_balance DESC NULLS LAST,
+        payment_classification DESC NULLS LAST, payment_status DESC NULLS LAST) = 1
 )
 SELECT * FROM fct_payments
 WHERE payment_id NOT IN (SELECT payment_id FROM winners)

@@ -59,8 +59,11 @@ def read_raw(spark: SparkSession, root: str, name: str, validate: bool = True) -
         problems = schema_problems(name, declared, df.schema)
         if problems:
             raise SchemaMismatch(f"{name} does not match its declared schema: {problems}")
-    by_lower = {f.name.lower(): f.name for f in df.schema.fields}
-    return df.select([F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields])
+    stored = {f.name.lower(): f for f in df.schema.fields}
+    if all(stored[f.name.lower()].name == f.name and stored[f.name.lower()].dataType == f.dataType
+           for f in declared.fields if f.name.lower() in stored):
+        return df.select(*[f.name for f in declared.fields])
+    return df.select([F.col(stored[f.name.lower()].name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def raw_schema_report(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
