@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -101,17 +101,17 @@ class TableStore:
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
         """Write ``df`` as an uncommitted version; return (version, rows written).
 
-        The row count is read back from the written files' footers, so the
-        table's lineage is computed exactly once.
+        The row count is observed while the rows are written, so the table's
+        lineage is computed exactly once and no second job is needed.
         """
         version = self.new_version()
         path = self.version_path(table, version)
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return version, rows
+        return version, int(seen.get["rows"])
 
     def commit(self, staged: dict[str, tuple[str, int]]) -> None:
         """Make staged versions visible together, in one commit record file."""
