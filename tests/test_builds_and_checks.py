@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanbook import jobs
 from loanbook.plans import builds as B
 from loanbook.operators.quality import Check, failure_counts
-from loanbook.plans.reference_sql import sql_for
+from loanbook.plans.sql_statements import sql_for
 from loanbook.session import shared_dir
 from loanbook.sources.raw import SchemaMismatch, read_raw
 from loanbook.sources.store import TableStore

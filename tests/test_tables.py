@@ -8,7 +8,7 @@ import pytest
 
 from loanbook import jobs
 from loanbook.plans import dimensions as D
-from loanbook.plans.reference_sql import sql_for
+from loanbook.plans.sql_statements import sql_for
 from tests.helpers import compare_with_sql
 
 AS_OF = dt.date(2025, 1, 1)
