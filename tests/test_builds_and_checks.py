@@ -138,3 +138,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd_dir, name, params
         compare_with_sql(getattr(jobs, name)(spark, odd_dir), sql_for(name, **params), odd_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("partitions", ["3", "37"])
+def test_mart_does_not_depend_on_partitioning(spark, odd_dir, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        compare_with_sql(jobs.mart_default_analysis(spark, odd_dir), sql_for("mart_default_analysis"), odd_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
