@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import language, leaks, packing, quality, simhash, token_counts, toxicity
+from loanbook.llm import chat, language, leaks, lines, packing, quality, secret_scan, simhash, token_counts, toxicity
 from loanbook.llm.stored import stored
 
 SEQUENCE_TOKENS, END_ID = 4096, 2
@@ -75,3 +75,40 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, exactly or with few edits."""
     return leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer line of all documents, its group of near-equal lines, and whether it is the one that stays."""
+    return lines.line_groups(table(spark, folder, "documents"))
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by basic kind, a digest of the basic spans, and all spans."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(F.filter("spans.kind", F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats every conversation and reads it back: its turns, and the words that the loss covers."""
+    formatted = chat.format_conversations(chat.linear_replies(turns))
+    learnt = F.array_join(F.transform("loss_spans", lambda s: chat.unescaped(
+        F.substring(F.col("formatted"), s["start"] + 1, s["length"]))), "")
+    read = formatted.select("tree", "formatted", chat.read_turns("formatted").alias("turns"), learnt.alias("learnt"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every conversation as its training text gives it back."""
+    return conversation_digests(table(spark, folder, "conversations"))
