@@ -59,12 +59,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, from a model that has not seen the held-out quarter."""
     docs = table(spark, folder, "documents")
-    return language.predict_languages(docs, train_on(docs)).withColumn("held_out", share_of(4) == 2)
+    return language.predict_languages(docs, language_model(docs.where(share_of(4) != 2))).withColumn("held_out", share_of(4) == 2)
 
 
-def train_on(docs: DataFrame) -> language.LanguageModel:
-    pieces = language.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model"))
-    return language.train_languages(docs.where(share_of(4) != 2), pieces)
+def language_model(labelled: DataFrame) -> language.LanguageModel:
+    """A model of the languages that documents are labelled with."""
+    return language.train_languages(labelled, language.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +107,3 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
-
-
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Digest of every conversation as its training text gives it back."""
-    return conversation_digests(table(spark, folder, "conversations"))

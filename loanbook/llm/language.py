@@ -25,7 +25,6 @@ WORD_START = "▁"  # marks pieces that begin a word
 WORDS = regex.compile(r"\p{L}{1,32}")  # longer runs of letters are read in parts
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_LETTER = 1e-7
-LANGUAGE_FIELDS = [("lang_pred", T.StringType()), ("score", T.DoubleType())]
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -180,7 +179,9 @@ def train_languages(labelled: DataFrame, pieces: list[str], texts_per_language:
     return LanguageModel(languages, index, np.stack([fit_pieces(index, words[lang]) for lang in languages], 1))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, keep=("doc_id",), text_col: str = "text") -> DataFrame:
-    """``keep`` columns, ``lang_pred`` and ``score`` of every whole text; equally likely languages: the first by name."""
+def predict_languages(docs: DataFrame, model: LanguageModel, keep=("doc_id",), text_col: str = "text",
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``keep`` columns, the language and its ``score`` under ``names``, of every whole text; equally likely languages: the first by name."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # pieces times languages
-    return add_text_columns(docs, LANGUAGE_FIELDS, lambda texts: shared.value.predict(texts), keep, text_col, slice_rows=2048)
+    fields = list(zip(names, (T.StringType(), T.DoubleType()), strict=True))
+    return add_text_columns(docs, fields, lambda texts: shared.value.predict(texts), keep, text_col, slice_rows=2048)

@@ -85,9 +85,10 @@ def trigram_index(docs: DataFrame, trigrams: Sequence[str], id_col: str, text_co
 
 def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
     """``doc`` and the ``kinds`` whose trigram query it meets."""
-    rows = [(kind, number, len(needed), trigram) for kind, sets in queries.items()
-            for number, needed in enumerate(sets) for trigram in sorted(needed)]
-    asked = postings.sparkSession.createDataFrame(rows, "kind string, alternative int, needed int, trigram string")
+    names = ("kind", "alternative", "needed", "trigram")
+    rows = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, (kind, number, len(needed), trigram), strict=True)])
+            for kind, sets in queries.items() for number, needed in enumerate(sets) for trigram in sorted(needed)]
+    asked = postings.sparkSession.range(1).select(F.inline(F.array(*rows)))
     return (postings.join(F.broadcast(asked), "trigram")  # a few rows per rule
             .groupBy("doc", "kind", "alternative", "needed").agg(F.count_distinct("trigram").alias("held"))
             .where("held = needed").groupBy("doc").agg(F.collect_set("kind").alias("kinds")))
