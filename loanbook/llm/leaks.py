@@ -66,6 +66,8 @@ class ItemSearch:
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
         """Items in ``text``: their id, fewest edits and budget."""
+        if not self.items:
+            return []
         text, found, seen = plain(text), {}, {}
         for at, where in self.pieces.iter(text):
             for number, end in where:
