@@ -46,14 +46,12 @@ def term_months(term: ColumnLike, strict: bool = True) -> Column:
 
 
 def emp_length_years(emp_length: ColumnLike, strict: bool = True) -> Column:
-    """'< 1 year' 0, '1 year' 1, '10+ years' 10, else the number left after removing ' years'/' year'."""
+    """'< 1 year' 0, '10+ years' 10, else the number left after removing ' years'/' year'."""
     s = _col(emp_length)
     rest = F.replace(F.replace(s, F.lit(" years"), F.lit("")), F.lit(" year"), F.lit(""))
     parsed = strict_long(rest, "emp_length") if strict else rest.try_cast("long")
     return (F.when(s == "< 1 year", F.lit(0).cast("long"))
-            .when(s == "1 year", F.lit(1).cast("long"))
             .when(s == "10+ years", F.lit(10).cast("long"))
-            .when(s.isNull(), F.lit(None).cast("long"))
             .otherwise(parsed))
 
 

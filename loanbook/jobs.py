@@ -32,13 +32,11 @@ from loanbook.streaming import arrivals as ST
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 # Runtime settings every job relies on: adaptive execution re-plans joins from
-# measured sizes, splits skewed partitions and merges tiny ones. Broadcasts are
-# chosen only from measured shuffle sizes, never from file-size estimates.
+# measured sizes, splits skewed partitions and merges tiny ones.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
 }
 
@@ -246,20 +244,20 @@ def fct_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | No
     return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id")
 
 
-def fct_loan_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Loan fact rebuilt over raw loans plus every update row, without merging."""
+def fct_loan_full_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loan fact replaced by one rebuilt over raw loans plus every update row, without merging."""
     configure(spark)
     loans, updates = _raw(spark, raw_dir, "raw_loans", "loan_updates")
     rebuilt = FC.fct_loan_originations(S.stg_loans(loans.unionByName(updates)))
-    return B.full_refresh(warehouse(spark, raw_dir), "fct_loan_full_refresh", rebuilt)
+    return B.full_refresh(store or warehouse(spark, raw_dir), "fct_loan_originations", rebuilt)
 
 
-def fct_payment_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Payment fact rebuilt over raw payments plus every update row, without merging."""
+def fct_payment_full_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Payment fact replaced by one rebuilt over raw payments plus every update row, without merging."""
     configure(spark)
     payments, updates = _raw(spark, raw_dir, "raw_payments", "payment_updates")
     rebuilt = FC.fct_payments(S.stg_payments(payments.unionByName(updates)))
-    return B.full_refresh(warehouse(spark, raw_dir), "fct_payment_full_refresh", rebuilt)
+    return B.full_refresh(store or warehouse(spark, raw_dir), "fct_payments", rebuilt)
 
 
 def _batched(spark: SparkSession, raw_dir: str, fact: str, base: DataFrame, updates_table: str,

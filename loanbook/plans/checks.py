@@ -112,8 +112,8 @@ def source_freshness(tables: dict[str, DataFrame], now: dt.datetime, warn_after:
     parts = []
     for name in RAW_KEY_COLUMNS:
         newest = tables[name].agg(F.max("loaded_at").alias("max_loaded_at"))
-        # Whole seconds, truncated toward zero; NTZ times need no time zone.
-        seconds = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit)
+        # Neither time has a zone, so their difference has no clock changes.
+        seconds = (now_lit - F.col("max_loaded_at")).cast("interval second").cast("bigint")
         parts.append(newest.select(
             F.lit(name).alias("table_name"), "max_loaded_at", seconds.alias("age_seconds")))
     out = _union(parts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import rules as R
-from loanbook.operators.sketch import distinct_counts
+from loanbook.plans.marts import approx_distinct
 
 
 def at_risk_loans(loans: DataFrame) -> DataFrame:
@@ -163,12 +163,8 @@ def late_payment_rate_by_grade(payments: DataFrame, loans: DataFrame) -> DataFra
                     R.safe_ratio("missed", "payments").alias("missed_rate")))
 
 
-def borrowers_by_region_approx(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
+def borrowers_by_region_approx(loans: DataFrame) -> DataFrame:
     """Loans (exact) and approximate distinct borrowers per region and origination year."""
-    keyed = _with_region(loans).select("region", F.year("issue_date").cast("long").alias("origination_year"),
-                                       "member_id")
-    keys = ["region", "origination_year"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("loans"))
-    borrowers = distinct_counts(keyed, keys, "member_id", "approx_borrowers", rsd)
-    joined = counts.join(borrowers, [counts[k].eqNullSafe(borrowers[k]) for k in keys])
-    return joined.select(*[counts[k] for k in keys], "loans", "approx_borrowers")
+    keyed = _with_region(loans).select("region", F.year("issue_date").cast("long").alias("origination_year"), "member_id")
+    return keyed.groupBy("region", "origination_year").agg(F.count(F.lit(1)).alias("loans"),
+                                                           approx_distinct("member_id").alias("approx_borrowers"))

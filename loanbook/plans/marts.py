@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import rules as R
-from loanbook.operators.sketch import distinct_counts
 from loanbook.operators.pairing import pair_partials, sum_and_count, weighted_mean, weighted_sum
 
 AT_RISK_CATEGORIES = ["WATCH", "DELINQUENT"]
@@ -231,22 +230,23 @@ def mart_customer_segmentation(borrowers: DataFrame, loans: DataFrame, as_of: dt
     )
 
 
-def product_penetration_approx(loans: DataFrame, borrowers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(col: str) -> Column:
+    """Distinct non-NULL values by a HyperLogLog sketch, which is exact for small groups."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, 14)), F.lit(0).cast("long"))
+
+
+def product_penetration_approx(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Product penetration with approximate distinct borrowers.
 
     Same cells and pairing as the product-penetration mart; ``total_loans`` is
-    exact. Distinct borrowers come from a HyperLogLog++ sketch of relative
-    standard deviation ``rsd`` (a fixed size per cell instead of an exact
-    distinct set), with cells of few borrowers counted exactly.
+    exact. Distinct borrowers come from a sketch of a fixed size per cell.
     """
     loan_keys = ["grade", "loan_purpose", "term_months", "state"]
     borrower_keys = ["income_tier", "risk_segment"]
     pairs = pair_partials(loans.select("member_id", *loan_keys), borrowers.select("member_id", *borrower_keys),
                           loan_keys, borrower_keys, {"n": F.count(F.lit(1))})
-    totals = pairs.groupBy(*PENETRATION_KEYS).agg(weighted_sum("n").alias("total_loans"))
-    borrowers_per_cell = distinct_counts(pairs, PENETRATION_KEYS, "member_id", "approx_unique_borrowers", rsd)
-    cells = totals.join(borrowers_per_cell, [totals[k].eqNullSafe(borrowers_per_cell[k]) for k in PENETRATION_KEYS])
-    cells = cells.select(*[totals[k] for k in PENETRATION_KEYS], "total_loans", "approx_unique_borrowers")
+    cells = pairs.groupBy(*PENETRATION_KEYS).agg(weighted_sum("n").alias("total_loans"),
+                                                 approx_distinct("member_id").alias("approx_unique_borrowers"))
     segment = Window.partitionBy("income_tier", "state")
     return cells.select(*PENETRATION_KEYS, "total_loans", "approx_unique_borrowers",
                         R.safe_ratio("approx_unique_borrowers", F.sum("approx_unique_borrowers").over(segment))

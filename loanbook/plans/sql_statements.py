@@ -7,7 +7,7 @@ DataFrame plans on another engine.
 
 A first-line comment ``-- uses: a, b, c=d(x->y; u->v)`` names the tables the
 statement reads, in dependency order; ``sql_for`` prefixes them as CTEs. The
-form ``c=d(x->y)`` defines ``c`` as statement ``d`` reading ``y`` wherever
+tables without a statement of their own are read as views. The form ``c=d(x->y)`` defines ``c`` as statement ``d`` reading ``y`` wherever
 ``d`` reads ``x`` (for example staging applied to the update tables).
 ``{region:COL}`` expands to the region rule applied to COL, and ``{name}``
 placeholders are filled from keyword arguments.
@@ -76,7 +76,7 @@ def _cte(dep: str, params: dict) -> tuple[str, str]:
 
 def sql_for(name: str, **params) -> str:
     """A standalone SELECT for ``name`` over the raw-table views."""
-    deps = uses(name)
+    deps = [d for d in uses(name) if _ALIAS.match(d) or resources.files(__package__).joinpath(f"{d}.sql").is_file()]
     body = _body(name, params)
     if not deps:
         return body

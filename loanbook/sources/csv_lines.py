@@ -22,11 +22,14 @@ from loanbook.schemas import LOAN_CSV_COLUMNS, RAW_LOANS
 # One CSV field: a quoted field (inner quotes doubled) or an unquoted field
 # without commas or quotes.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the end of the text; $ would also match before a final line break.
+_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _line_pattern(n_fields: int) -> str:
-    return f"^{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}$"
+    return rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -44,9 +47,9 @@ def unquote(field: Column) -> Column:
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
-        return text.try_cast("long")
+        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long"))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast("double")
+        return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     if isinstance(dtype, T.DateType):
         return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
     return text

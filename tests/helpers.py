@@ -58,9 +58,12 @@ def assert_same_rows(spark_rows, duck_rows, columns=None, rel=1e-9):
             assert _close(x, y, rel=rel), f"row {i} column {name}: spark {x!r} vs sql {y!r}\n{a}\n{b}"
 
 
-def compare_with_sql(df, sql: str, raw_dir: str, rel=1e-9):
-    """Run ``sql`` in DuckDB over the raw tables and compare with the DataFrame."""
-    expected = duck(raw_dir).execute(sql).fetchall()
+def compare_with_sql(df, sql: str, raw_dir: str, rel=1e-9, built=None):
+    """Run ``sql`` in DuckDB over the raw tables, and the ``built`` ones by name, and compare with the DataFrame."""
+    con = duck(raw_dir)
+    for name, table in (built or {}).items():
+        con.register(name, table.toArrow())
+    expected = con.execute(sql).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert_same_rows(got, expected, columns=df.columns, rel=rel)
     return got

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook import jobs
 from loanbook.plans import builds as B
+from loanbook.plans import marts as M
 from loanbook.operators.quality import Check, failure_counts
 from loanbook.plans.sql_statements import sql_for
 from loanbook.session import shared_dir
@@ -24,19 +25,21 @@ def new_store(spark) -> TableStore:
     return TableStore(spark, shared_dir(spark, "test-builds", uuid.uuid4().hex))
 
 
-def sql_count(raw_dir: str, name: str, **params) -> int:
-    return duck(raw_dir).execute(f"SELECT count(*) FROM ({sql_for(name, **params)})").fetchall()[0][0]
+def sql_count(raw_dir: str, name: str, borrowers) -> int:
+    con = duck(raw_dir)
+    con.register("dim_borrowers", borrowers.toArrow())
+    return con.execute(f"SELECT count(*) FROM ({sql_for(name)})").fetchall()[0][0]
 
 
 def test_full_build_writes_every_table(spark, odd_dir):
     store = new_store(spark)
     counts = {r["table_name"]: r["row_count"] for r in jobs.full_build(spark, odd_dir, AS_OF, store=store).collect()}
     assert list(counts) == B.BUILD_ORDER
+    borrowers = store.read("dim_borrowers")
+    by_hand = {"dim_dates": 6939, "dim_borrowers": counts["stg_customers"],
+               "mart_customer_segmentation": borrowers.select(*M.SEGMENT_BORROWER_KEYS).distinct().count()}
     for name in B.BUILD_ORDER:
-        if name == "dim_dates":
-            assert counts[name] == 6939
-        else:
-            assert counts[name] == sql_count(odd_dir, name, as_of=AS_OF.isoformat()), name
+        assert counts[name] == (by_hand[name] if name in by_hand else sql_count(odd_dir, name, borrowers)), name
         assert store.read(name).count() == counts[name]
 
 
@@ -145,6 +148,7 @@ def test_mart_does_not_depend_on_partitioning(spark, odd_dir, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        compare_with_sql(jobs.mart_default_analysis(spark, odd_dir), sql_for("mart_default_analysis"), odd_dir)
+        compare_with_sql(jobs.mart_default_analysis(spark, odd_dir), sql_for("mart_default_analysis"), odd_dir,
+                         built={"dim_borrowers": jobs.dim_borrowers(spark, odd_dir)})
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

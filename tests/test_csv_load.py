@@ -124,6 +124,8 @@ def made_up_lines(spark):
         ("a.csv", 10, ",".join(good_fields(emp_title='mid"quote'))),
         ("a.csv", 11, ",".join(good_fields(loan_id="78", title='""'))),
         ("a.csv", 12, ",".join(good_fields() + [""])),
+        *[("a.csv", 13 + i, ",".join(good_fields(loan_amnt=text))) for i, text in enumerate(["100d", "NaN", "Infinity", "0x1p3"])],
+        ("a.csv", 17, ",".join(good_fields(application_type='"Joint"')) + "\r"),
         ("b.csv", 1, header()),
         ("b.csv", 2, ",".join(good_fields(loan_id="", emp_title="Straße café"))),
         ("b.csv", 3, ",".join(good_fields(loan_id="9", delinq_2yrs="1.5"))),
@@ -174,7 +176,7 @@ def test_made_up_lines(spark, sf_small):
     plan = check_against_python(spark, made_up_lines(spark), loans)
     quoted = plan.accepted.where(F.col("emp_title").contains("Jr")).first()
     assert quoted["emp_title"] == 'Smith, "Jr" Co'
-    assert plan.rejects.count() == 9
+    assert plan.rejects.count() == 14
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])

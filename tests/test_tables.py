@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -17,13 +18,10 @@ TABLE_JOBS = {
     "stg_loans": jobs.stg_loans,
     "stg_payments": jobs.stg_payments,
     "stg_customers": jobs.stg_customers,
-    "dim_borrowers": jobs.dim_borrowers,
     "dim_loan_products": jobs.dim_loan_products,
     "dim_geography": jobs.dim_geography,
     "fct_loan_originations": jobs.fct_loan_originations,
     "fct_payments": jobs.fct_payments,
-    "mart_default_analysis": jobs.mart_default_analysis,
-    "mart_product_penetration": jobs.mart_product_penetration,
     "mart_portfolio_performance": jobs.mart_portfolio_performance,
 }
 
@@ -40,11 +38,67 @@ def test_table_matches_sql_on_dirty_data(spark, odd_dir, name):
     compare_with_sql(df, sql_for(name), odd_dir)
 
 
+BORROWER_REPORTS = {
+    "mart_default_analysis": jobs.mart_default_analysis,
+    "mart_product_penetration": jobs.mart_product_penetration,
+    "risk_segment_summary": jobs.risk_segment_summary,
+    "top_product_per_segment": jobs.top_product_per_segment,
+}
+
+
+@pytest.mark.parametrize("raw", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("name", list(BORROWER_REPORTS))
+def test_borrower_report_matches_sql(spark, request, name, raw):
+    raw_dir = request.getfixturevalue(raw)
+    built = {"dim_borrowers": jobs.dim_borrowers(spark, raw_dir)}
+    compare_with_sql(BORROWER_REPORTS[name](spark, raw_dir), sql_for(name), raw_dir, built=built)
+
+
+def mean(values):
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+@pytest.mark.parametrize("raw", ["sf_mid", "odd_dir"])
+def test_borrower_history_matches_counting_loans(spark, request, raw):
+    raw_dir = request.getfixturevalue(raw)
+    loans = defaultdict(list)
+    for loan in jobs.stg_loans(spark, raw_dir).collect():
+        loans[loan["member_id"]].append(loan)
+    customers = Counter(r["member_id"] for r in jobs.stg_customers(spark, raw_dir).collect())
+    found = jobs.dim_borrowers(spark, raw_dir).collect()
+    assert Counter(r["member_id"] for r in found) == customers
+    for row in found:
+        own = loans[row["member_id"]]
+        status = Counter(loan["loan_status_category"] for loan in own)
+        borrowed, rate = sum(loan["loan_amnt"] for loan in own), mean(loan["int_rate"] for loan in own)
+        assert row["total_loans"] == len(own) and row["total_borrowed"] == pytest.approx(borrowed)
+        assert row["estimated_lifetime_interest"] == pytest.approx(borrowed * (rate or 0) / 100)
+        assert (row["default_count"], row["chargeoff_count"], row["performing_count"]) == (
+            status["DEFAULT"], status["CHARGED_OFF"], status["PERFORMING"])
+        assert row["latest_loan_date"] == max((x["issue_date"] for x in own if x["issue_date"]), default=None)
+        high = status["DEFAULT"] + status["CHARGED_OFF"] > 0
+        assert (row["risk_segment"] == "HIGH_RISK") == high
+
+
 @pytest.mark.parametrize("raw", ["sf_mid", "odd_dir"])
-def test_customer_segmentation_matches_sql(spark, request, raw):
+def test_customer_segmentation_matches_scoring_each_member(spark, request, raw):
     raw_dir = request.getfixturevalue(raw)
-    df = jobs.mart_customer_segmentation(spark, raw_dir, AS_OF)
-    compare_with_sql(df, sql_for("mart_customer_segmentation", as_of=AS_OF.isoformat()), raw_dir)
+    loans = defaultdict(list)
+    for loan in jobs.fct_loan_originations(spark, raw_dir).collect():
+        loans[loan["member_id"]].append(loan)
+    for row in jobs.mart_customer_segmentation(spark, raw_dir, AS_OF).collect():
+        own = loans[row["member_id"]]
+        assert row["product_diversity"] == len({x["loan_purpose"] for x in own} - {None})
+        assert row["avg_revenue_per_loan"] == pytest.approx(mean(x["net_revenue"] for x in own))
+        issued = [x["issue_date"] for x in own if x["issue_date"]]
+        days = (AS_OF - max(issued)).days if issued else None
+        assert row["days_since_last_loan"] == days
+        assert row["recency_score"] == (1 if days is None or days > 365 else 2 if days > 180 else 3)
+        revenue = row["total_revenue_generated"]
+        best = revenue is not None and revenue >= 5000 and row["lifetime_defaults"] == 0
+        assert (row["rm_priority"] == "P1_HIGH") == best
+        assert (row["sales_action"] == "HIGH_VALUE_CROSS_SELL") == (best and row["product_diversity"] < 3)
 
 
 def test_dim_dates_calendar(spark):
