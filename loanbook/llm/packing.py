@@ -9,6 +9,7 @@ filled at once. Rests then find their place by their rank among equal lengths.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 
 from loanbook.llm.batches import add_text_columns
 
-CACHED_LENGTH, CACHED_CHUNKS, ENCODED_AT_ONCE = 40, 1_000_000, 200
+CACHED_LENGTH, CACHED_CHUNKS, ENCODED_AT_ONCE = 40, 1_700_000, 50
+PUNCTUATION, DIGITS = string.punctuation.encode(), string.digits.encode()
 
 PIECES = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
                                    T.StructField("ids_crc32", T.LongType())]))
@@ -56,21 +58,37 @@ class ChunkEncoder:
                 self.known[chunk] = data[4 * begin:4 * end]
                 begin = end + 1
 
+    def add(self, chunks: set[bytes]) -> None:
+        """Ids of new chunks, from those of their words and of the ASCII punctuation after them.
+
+        A word that ends with a letter or digit shares no token with the punctuation.
+        """
+        parts = {}
+        for chunk in chunks:
+            word = chunk.rstrip(PUNCTUATION)
+            apart = word and word != chunk and (word[-1] in DIGITS or word.decode()[-1].isalpha())
+            parts[chunk] = (word, chunk[len(word):]) if apart else (chunk,)
+        self.learn([part for part in {p for both in parts.values() for p in both} if part not in self.known])
+        for chunk, both in parts.items():
+            if len(both) > 1:
+                self.known[chunk] = self.known[both[0]] + self.known[both[1]]
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        specials = tuple(self.special.values())
-        split = [None if any(s in text for s in specials) else text.encode().split() for text in texts]
+        specials = [text.lower().encode() for text in self.special.values()]
+        lower = [text.encode().lower() for text in texts]  # the tokenizer ignores case, but not in special tokens
+        split = [None if any(s in data for s in specials) else data.split() for data in lower]
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        wanted = set().union(*filter(None, split))
-        long = {c for c in wanted if len(c) > CACHED_LENGTH}
-        self.learn(list(wanted - long - self.known.keys()))
-        own = {c: self.encode(c.decode()) for c in long}
-        find = {**own}.get if len(own) == len(wanted) else lambda c: own.get(c) or self.known.get(c, b"")
-        if not own:
-            find = self.known.__getitem__
-        return [self.encode(text) if chunks is None else b"".join(map(find, chunks))
-                for text, chunks in zip(texts, split, strict=True)]
+        wanted = {chunk for chunk in set().union(*filter(None, split)) if chunk not in self.known}
+        self.add(wanted)
+        find = self.known.__getitem__
+        encoded = [self.encode(text) if chunks is None else b"".join(map(find, chunks))
+                   for text, chunks in zip(texts, split, strict=True)]
+        for chunk in wanted:
+            if len(chunk) > CACHED_LENGTH:
+                del self.known[chunk]
+        return encoded
 
 
 @lru_cache(maxsize=2)
