@@ -1,120 +1,66 @@
 """Fuzzy removal of lines that repeat across a corpus.
 
-A line is the set of its character shingles. Bands of MinHash values bring
-similar lines together, exact Jaccard similarity decides which are linked, and
-of each component of linked lines the first stays.
+A line is the set of its character shingles, one from the start of each word.
+Bands of MinHash values bring similar lines together, exact Jaccard similarity
+decides which are linked, and of each component of linked lines the first stays.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loanbook.llm.batches import add_text_columns
 from loanbook.llm.components import connected_components
-from loanbook.llm.shipping import ship_library
 from loanbook.llm.stored import stored
 
 SHINGLE_CHARS = 10
-PAIRS_AT_ONCE = 1024
 SIGNATURE = 5  # two equal values of five: 99 % of pairs of similarity 0.8 meet in a band
 VALUES = [f"value_{i}" for i in range(SIGNATURE)]
-LINES = T.ArrayType(T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("content", T.LongType()),
-                                  *[T.StructField(name, T.IntegerType()) for name in VALUES]]))
 
 
-def line_shingles(lines: list[str]) -> np.ndarray:
-    """Sorted different character shingles of all lines: the line's place in the upper half, a hash in the lower.
+def plain(line: str | Column) -> Column:
+    """A line as it is compared: in lower case, without outer white space."""
+    return F.trim(F.lower(line), F.lit(" \t\r\f\v"))
 
-    Every line is at least one shingle long.
-    """
-    letters = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32)
-    rolled = np.zeros(len(letters) - SHINGLE_CHARS + 1, np.uint32)
-    for i in range(SHINGLE_CHARS):
-        rolled = rolled * np.uint32(0x01000193) + letters[i:i + len(rolled)]
-    rolled = (rolled ^ rolled >> np.uint32(15)) * np.uint32(0x9E3779B1)
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)[:len(rolled)]
-    whole = np.ones(len(letters), bool)
-    for back in range(1, SHINGLE_CHARS):
-        whole[np.cumsum(sizes) - back] = False  # would run into the next line
-    whole = whole[:len(rolled)]
-    ordered = np.sort(owner[whole] << np.uint64(32) | rolled[whole])
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
-def signatures(lines: list[str]) -> np.ndarray:
-    """MinHash signature of each line: its smallest shingle hashes, the last repeated if there are too few."""
-    found = line_shingles(lines)
-    owner = found >> np.uint64(32)
-    starts = np.searchsorted(owner, np.arange(len(lines), dtype=np.uint64))
-    ends = np.append(starts[1:], len(found))
-    at = np.minimum(starts[:, None] + np.arange(SIGNATURE), ends[:, None] - 1)
-    return found[at].astype(np.uint32).view(np.int32)
-
-
-def plain_lines(text: str | None, min_words: int) -> list[tuple[int, str]]:
-    """Number and lower-case content of the text's lines that have enough words to be compared."""
-    return [(number, line) for number, raw in enumerate((text or "").lower().split("\n"))
-            if len(line := raw.strip()) >= SHINGLE_CHARS and len(line.split()) >= min_words]
+
+def shingles(line: str) -> Column:
+    """Sorted different hashes of the ``SHINGLE_CHARS`` characters from each word's start; fewer at the line's end."""
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
 
 
 def signed_lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, ``line_no``, a hash that names the line's ``content``, and its signature."""
-    def compute(texts):
-        found = [plain_lines(t, min_words) for t in texts]
-        every = [line for lines in found for _, line in lines]
-        offsets = np.cumsum([0, *map(len, found)])
-        values = signatures(every).T if every else np.zeros((SIGNATURE, 0), np.int32)
-        content = np.array([xxhash.xxh64_intdigest(line.encode()) for line in every], np.uint64).view(np.int64)
-        numbers = np.array([n for lines in found for n, _ in lines], np.int32)
-        rows = pa.StructArray.from_arrays([pa.array(x) for x in (numbers, content, *values)], ["line_no", "content", *VALUES])
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)]
-
-    lines = add_text_columns(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")),
-                             [("_lines", LINES)], compute, keep=("doc",))
-    return lines.select("doc", F.inline("_lines"))
+    """``doc``, ``line_no``, a hash that names the line's ``content``, and its MinHash signature: its least shingles.
+
+    A line of fewer different shingles than the signature has nulls at the end.
+    """
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+    long_enough = lines.withColumn("line", plain("line")).where(F.col("line").rlike(rf"^(\S+\s+){{{min_words - 1}}}\S"))
+    signed = long_enough.select("doc", "line_no", F.xxhash64("line").alias("content"), shingles("line").alias("least"))
+    return signed.select("doc", "line_no", "content", *[F.get("least", F.lit(i)).alias(name) for i, name in enumerate(VALUES)])
 
 
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of contents that share a band, which is any two values of their signatures.
 
-    Within a band each content is paired with the next in an order that
-    differs from band to band, not with all others.
+    Within a band each content is paired with the first and the last in an
+    order that differs from band to band, not with all others, so that a band
+    of very many contents costs no more than many small ones.
     """
     keys = distinct.select("content", F.explode(F.array(*[F.xxhash64(*two) for two in combinations(VALUES, 2)])).alias("band"))
-    order = Window.partitionBy("band").orderBy(F.col("content").bitwiseXOR(F.col("band")))
-    return (keys.select("content", F.lag("content").over(order).alias("other")).where("other is not null")
-            .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct())
-
-
-def similarities(left: list[str], right: list[str]) -> np.ndarray:
-    """Jaccard similarity of each pair's shingles."""
-    x, y = line_shingles(left), line_shingles(right)
-    together = np.sort(np.concatenate([x, y]))
-    count = lambda found: np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=len(left))
-    shared = count(together[1:][together[1:] == together[:-1]])
-    return shared / (count(x) + count(y) - shared)
-
-
-def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``a``, ``b``, ``left``, ``right`` whose lines have at least this Jaccard similarity of their shingles."""
-    ship_library(pairs.sparkSession)
+    place = F.col("content").bitwiseXOR(F.col("band"))
+    ends = keys.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    other = F.explode(F.array("first", "last")).alias("other")
+    pairs = keys.join(ends, "band").select("content", "band", other).select("content", F.col("other").bitwiseXOR(F.col("band")).alias("other"))
+    return pairs.where("content <> other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
 
-    def compare(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
-                part = batch.slice(start, PAIRS_AT_ONCE)
-                left, right = ([line.lower().strip() for line in part.column(k).to_pylist()] for k in (2, 3))
-                yield part.select([0, 1]).filter(pa.array(similarities(left, right) >= similarity))
 
-    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+def similarity_of(left: str, right: str) -> Column:
+    """Jaccard similarity of two sets of shingles."""
+    shared = F.size(F.array_intersect(left, right))
+    return shared / (F.size(left) + F.size(right) - shared)
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,12 +78,12 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id
     wanted = lines.join(paired, "content").groupBy("content").agg(F.min(F.struct("doc", "line_no")).alias("first"))
     wanted = wanted.groupBy("first.doc").agg(F.collect_list(F.struct("first.line_no", "content")).alias("_wanted"))
     source = docs.select(F.col(id_col).alias("_doc"), F.split(text_col, "\n").alias("_lines"))
-    texts = stored(source.join(wanted, F.col("_doc").eqNullSafe(F.col("doc")))
-                   .select("_lines", F.inline("_wanted")).select("content", F.get("_lines", "line_no").alias("line"))
-                   .groupBy("content").agg(F.max("line").alias("line")), "line-texts")
-    both = (pairs.join(texts.select(F.col("content").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("content").alias("b"), F.col("line").alias("right")), "b"))
-    groups = connected_components(similar_pairs(both, similarity))
+    found = (source.join(wanted, F.col("_doc").eqNullSafe(F.col("doc"))).select("_lines", F.inline("_wanted"))
+             .select("content", plain(F.get("_lines", "line_no")).alias("line")).where(F.xxhash64("line") == F.col("content")))
+    sets = stored(found.dropDuplicates(["content"]).select("content", shingles("line").alias("shingles")), "line-shingles")
+    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
+    groups = connected_components(both.where(similarity_of("left", "right") >= similarity).select("a", "b"))
     named = (lines.select("doc", "line_no", "content").join(groups, F.col("content") == F.col("node"), "left")
              .select("doc", "line_no", F.coalesce("component", "content").alias("component_id")))
     first = named.groupBy("component_id").agg(F.min(F.struct("doc", "line_no")).alias("first"))

@@ -78,12 +78,37 @@ def test_similar_lines_form_groups_and_the_first_stays(spark):
     assert lines.line_groups(docs.limit(0)).count() == 0
 
 
-def test_line_similarity_is_the_jaccard_of_character_shingles():
-    left = ["abcdefghijklmnop", "the same line here", "0123456789"]
-    right = ["abcdefghijklmnoq", "the same line here", "9876543210"]
-    size = lines.SHINGLE_CHARS
-    sets = [[{x[i:i + size] for i in range(len(x) - size + 1)} for x in side] for side in (left, right)]
-    assert lines.similarities(left, right).tolist() == pytest.approx([len(a & b) / len(a | b) for a, b in zip(*sets)])
+def shingles_by_hand(line):
+    starts = [i for i, c in enumerate(line) if not c.isspace() and (i == 0 or line[i - 1].isspace())]
+    return {line[i:i + lines.SHINGLE_CHARS] for i in starts}
+
+
+def test_line_similarity_is_the_jaccard_of_character_shingles(spark):
+    rows = [("the same line here", "the same line here"), ("a b a b a b a b a b a b a b", "a b a b a b a b"),
+            ("one two three four five six", "one two three four five sax"), ("é😀 x\u2028y z", "é😀 x y z"), ("abc", "xyz")]
+    sets = spark.createDataFrame(rows, "l string, r string").select("l", "r", lines.shingles("l").alias("x"), lines.shingles("r").alias("y"))
+    for row in sets.select("*", lines.similarity_of("x", "y").alias("similarity")).collect():
+        left, right = shingles_by_hand(row["l"].replace("\u2028", "~")), shingles_by_hand(row["r"])
+        assert len(row["x"]) == len(left)
+        assert row["similarity"] == pytest.approx(len(left & right) / len(left | right))
+
+
+def test_line_groups_find_similar_pairs_in_a_large_group(spark):
+    chance = random.Random(11)
+    vocabulary = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(2, 9))) for _ in range(500)]
+    bases = [chance.choices(vocabulary, k=80) for _ in range(30)]
+    texts, origin = [], []
+    for number, base in enumerate(bases):
+        for _ in range(200 if number == 0 else 3):  # one line with very many near copies
+            words = list(base)
+            words[chance.randrange(80)] = chance.choice(vocabulary)
+            texts.append(" ".join(words))
+            origin.append(number)
+    found = {r["doc_id"]: r["component_id"] for r in lines.line_groups(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()}
+    by_base = [{found[i] for i, o in enumerate(origin) if o == number} for number in range(len(bases))]
+    assert len(set().union(*by_base)) == sum(map(len, by_base))  # different lines never meet
+    assert len(by_base[0]) == 1 and sum(len(b) == 1 for b in by_base) >= 29
 
 
 def test_planned_sequences_hold_every_piece_once():
