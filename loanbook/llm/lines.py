@@ -27,7 +27,7 @@ def plain(line: str | Column) -> Column:
 
 def shingles(line: str) -> Column:
     """Sorted different hashes of the ``SHINGLE_CHARS`` characters from each word's start; fewer at the line's end."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1))
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S++"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
 
 
