@@ -226,22 +226,32 @@ def _fresh_fact_payments(spark: SparkSession, raw_dir: str, table: str = "paymen
     return FC.fct_payments(S.stg_payments(read_raw(spark, raw_dir, table)))
 
 
-def fct_loan_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Loan fact loaded from raw loans, then merged with the loan updates by loan_id."""
+def fct_loan_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
+                    latest_wins: bool = True) -> DataFrame:
+    """Loan fact loaded from raw loans, then merged with the loan updates by loan_id.
+
+    Without ``latest_wins`` the job stops, and the fact stays as it was, when a
+    key arrives in differing versions.
+    """
     configure(spark)
     store = store or run_store(spark, "fct_loan_upsert")
     if not store.exists("fct_loan_originations"):
         store.write("fct_loan_originations", loans_plan(spark, raw_dir))
-    return B.refresh_fact(store, "fct_loan_originations", _fresh_fact_loans(spark, raw_dir), "loan_id")
+    return B.refresh_fact(store, "fct_loan_originations", _fresh_fact_loans(spark, raw_dir), "loan_id", latest_wins)
+
 
+def fct_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
+                       latest_wins: bool = True) -> DataFrame:
+    """Payment fact loaded from raw payments, then merged with the payment updates by payment_id.
 
-def fct_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Payment fact loaded from raw payments, then merged with the payment updates by payment_id."""
+    Without ``latest_wins`` the job stops, and the fact stays as it was, when a
+    key arrives in differing versions.
+    """
     configure(spark)
     store = store or run_store(spark, "fct_payment_upsert")
     if not store.exists("fct_payments"):
         store.write("fct_payments", FC.fct_payments(staged_payments(spark, raw_dir)))
-    return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id")
+    return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id", latest_wins)
 
 
 def fct_loan_full_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:

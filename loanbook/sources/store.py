@@ -32,6 +32,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+class TableMoved(RuntimeError):
+    """Another writer committed a table after this store object last looked."""
+
+
 class TableStore:
     """Tables under ``root`` (any Hadoop-compatible path shared by the cluster)."""
 
@@ -116,9 +120,19 @@ class TableStore:
         return version, int(seen.get["rows"])
 
     def commit(self, staged: dict[str, tuple[str, int]]) -> None:
-        """Make staged versions visible together, in one commit record file."""
+        """Make staged versions visible together, in one commit record file.
+
+        The log is read again first, so that a table another writer has moved
+        on since this object read it isn't replaced by one built on old rows.
+        """
         if not staged:
             return
+        known, self._versions = self._versions, None
+        if known is not None:
+            versions = self.current_versions()
+            moved = sorted(name for name in staged if versions.get(name) != known.get(name))
+            if moved:
+                raise TableMoved(f"committed by another writer in the meantime: {', '.join(moved)}")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, version, int(count), now) for name, (version, count) in staged.items()]
         versions = self.current_versions()

@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.operators import merge as MG
 from loanbook.sources.store import TableStore
@@ -56,20 +57,21 @@ def read_arrivals(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(as_stream_path(path))
 
 
-def _run(writer, available_now: bool) -> None:
+def _run(writer, available_now: bool) -> StreamingQuery:
     trigger = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = trigger.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
-def append_stream(rows: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> None:
-    """Append every streamed row to the Parquet table at ``output_path``."""
+def append_stream(rows: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every streamed row to the Parquet table at ``output_path``; with ``available_now`` only what is there now."""
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint))
-    _run(writer, available_now)
+    return _run(writer, available_now)
 
 
 def stream_mark(store: TableStore, fact: str) -> dt.datetime | None:
@@ -116,12 +118,18 @@ class FactMerger:
         self.store.write(self.fact, MG.merge_latest_wins(target, counted, self.key))
 
 
-def merge_stream(store: TableStore, fact: str, key: str, fresh: DataFrame, checkpoint: str,
-                 initial: Callable[[], DataFrame], available_now: bool = True) -> DataFrame:
-    """Merge the streamed fact rows ``fresh`` into stored ``fact``; return the stored fact."""
+def start_merge_stream(store: TableStore, fact: str, key: str, fresh: DataFrame, checkpoint: str,
+                       initial: Callable[[], DataFrame], available_now: bool = False) -> StreamingQuery:
+    """Merge the streamed fact rows ``fresh`` into stored ``fact`` until the returned query is stopped."""
     mark = prepare_fact(store, fact, initial)
     writer = fresh.writeStream.foreachBatch(FactMerger(store, fact, key, mark)).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _run(writer, available_now)
+
+
+def merge_stream(store: TableStore, fact: str, key: str, fresh: DataFrame, checkpoint: str,
+                 initial: Callable[[], DataFrame]) -> DataFrame:
+    """Merge all streamed fact rows that are there now into stored ``fact``; return the stored fact."""
+    start_merge_stream(store, fact, key, fresh, checkpoint, initial, available_now=True)
     return store.read(fact)
 
 
@@ -130,5 +138,5 @@ def streamed_rows(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path)
 
 
-__all__ = ["read_arrivals", "append_stream", "merge_stream", "prepare_fact", "stream_mark", "FactMerger",
+__all__ = ["read_arrivals", "append_stream", "start_merge_stream", "merge_stream", "prepare_fact", "stream_mark", "FactMerger",
            "streamed_rows"]
