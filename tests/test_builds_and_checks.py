@@ -25,9 +25,10 @@ def new_store(spark) -> TableStore:
     return TableStore(spark, shared_dir(spark, "test-builds", uuid.uuid4().hex))
 
 
-def sql_count(raw_dir: str, name: str, borrowers) -> int:
+def sql_count(raw_dir: str, name: str, borrowers=None) -> int:
     con = duck(raw_dir)
-    con.register("dim_borrowers", borrowers.toArrow())
+    if borrowers is not None:
+        con.register("dim_borrowers", borrowers.toArrow())
     return con.execute(f"SELECT count(*) FROM ({sql_for(name)})").fetchall()[0][0]
 
 
