@@ -1,12 +1,13 @@
 """Fuzzy removal of lines that repeat across a corpus.
 
-A line is the set of its character shingles, one from the start of each word.
+A line is the set of its character shingles, one from every character on.
 Bands of MinHash values bring similar lines together, exact Jaccard similarity
 decides which are linked, and of each component of linked lines the first stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,42 @@ def plain(line: str | Column) -> Column:
     return F.trim(F.lower(line), F.lit(" \t\r\f\v"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def windows(line: str) -> Column:
+    """Hash of the ``SHINGLE_CHARS`` characters from every character on; of the whole line if it has fewer.
+
+    Characters are UTF-16 units: of one width, so that each is reached without reading those before it.
+    """
+    width = 2 * SHINGLE_CHARS
+    return once(F.encode(line, "UTF-16BE"), lambda units: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(units) - width + 1, F.lit(1)), F.lit(2)),
+        lambda start: F.xxhash64(F.substring(units, start, F.lit(width)))))
+
+
 def shingles(line: str) -> Column:
-    """Sorted different hashes of the ``SHINGLE_CHARS`` characters from each word's start; fewer at the line's end."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S++"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
+    """Sorted different hashes of a line's ``windows``."""
+    return F.sort_array(F.array_distinct(windows(line)))
+
+
+def least_shingles(line: str) -> Column:
+    """The first ``SIGNATURE`` of a line's ``shingles``, without sorting them all.
+
+    About eight times as many hashes lie under a bound that falls with their
+    number; in the rare case that these are too few, all are sorted.
+    """
+    def low(hashes: Column) -> Column:
+        bound = (F.lit(-9.2e18) + F.lit(1.84e19 * 8 * SIGNATURE) / F.size(hashes)).cast("long")
+        return F.array_distinct(once(bound, lambda most: F.filter(hashes, lambda x: x < most)))
+
+    def least(hashes: Column) -> Column:
+        few = F.when(F.size(hashes) > 16 * SIGNATURE, low(hashes))
+        return once(few, lambda found: F.when(F.size(found) >= SIGNATURE, found).otherwise(F.array_distinct(hashes)))
+
+    return F.slice(F.sort_array(once(windows(line), least)), 1, SIGNATURE)
 
 
 def signed_lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -38,7 +71,7 @@ def signed_lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) ->
     """
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     long_enough = lines.withColumn("line", plain("line")).where(F.col("line").rlike(rf"^(\S+\s+){{{min_words - 1}}}\S"))
-    signed = long_enough.select("doc", "line_no", F.xxhash64("line").alias("content"), shingles("line").alias("least"))
+    signed = long_enough.select("doc", "line_no", F.xxhash64("line").alias("content"), least_shingles("line").alias("least"))
     return signed.select("doc", "line_no", "content", *[F.get("least", F.lit(i)).alias(name) for i, name in enumerate(VALUES)])
 
 

@@ -79,20 +79,30 @@ def test_similar_lines_form_groups_and_the_first_stays(spark):
 
 
 def shingles_by_hand(line):
-    starts = [i for i, c in enumerate(line) if not c.isspace() and (i == 0 or line[i - 1].isspace())]
-    return {line[i:i + lines.SHINGLE_CHARS] for i in starts}
+    units = line.encode("utf-16-be")
+    width = 2 * lines.SHINGLE_CHARS
+    return {units[i:i + width] for i in range(0, max(1, len(units) - width + 1), 2)}
 
 
 def test_line_similarity_is_the_jaccard_of_character_shingles(spark):
     rows = [("the same line here", "the same line here"), ("a b a b a b a b a b a b a b", "a b a b a b a b"),
-            ("one two three four five six", "one two three four five sax"), ("é😀 x\u2028y z", "é😀 x y z"), ("abc", "xyz")]
-    sets = spark.createDataFrame(rows, "l string, r string").select("l", "r", lines.shingles("l").alias("x"), lines.shingles("r").alias("y"))
+            ("one two three four five six", "one two three four five sax"), ("é😀 x\u2028y z", "é😀 x y z"), ("abc", "xyz"), ("", "abc"),
+            ("ab" * 300, "ab" * 200 + "c"), ("".join(map(chr, range(200, 900))), "".join(map(chr, range(230, 950))))]
+    sets = spark.createDataFrame(rows, "l string, r string").select("l", "r", lines.shingles("l").alias("x"), lines.shingles("r").alias("y"),
+                                                              lines.least_shingles("l").alias("least"))
     for row in sets.select("*", lines.similarity_of("x", "y").alias("similarity")).collect():
-        left, right = shingles_by_hand(row["l"].replace("\u2028", "~")), shingles_by_hand(row["r"])
+        left, right = shingles_by_hand(row["l"]), shingles_by_hand(row["r"])
         assert len(row["x"]) == len(left)
+        assert row["least"] == sorted(row["x"])[:lines.SIGNATURE]
         assert row["similarity"] == pytest.approx(len(left & right) / len(left | right))
 
 
+def test_lines_that_differ_after_a_word_s_start_stay_apart(spark):
+    addresses = [" ".join(f"https://www.example.org/{name}/{i}" for i in range(8)) for name in ("rivers-and-lakes", "old-bridges")]
+    found = lines.line_groups(documents(spark, addresses)).where("doc_id is not null").collect()
+    assert len({r["component_id"] for r in found}) == 2 and all(r["kept"] for r in found)
+
+
 def test_line_groups_find_similar_pairs_in_a_large_group(spark):
     chance = random.Random(11)
     vocabulary = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(2, 9))) for _ in range(500)]
