@@ -75,14 +75,18 @@ def signed_lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) ->
     return signed.select("doc", "line_no", "content", *[F.get("least", F.lit(i)).alias(name) for i, name in enumerate(VALUES)])
 
 
+def bands(distinct: DataFrame) -> DataFrame:
+    """``content`` and ``band`` for each of its bands, which are any two values of its signature."""
+    return distinct.select("content", F.explode(F.array(*[F.xxhash64(*two) for two in combinations(VALUES, 2)])).alias("band"))
+
+
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of contents that share a band, which is any two values of their signatures.
+    """Pairs ``a``, ``b`` of contents that share a band: each with the band's first and last.
 
-    Within a band each content is paired with the first and the last in an
-    order that differs from band to band, not with all others, so that a band
-    of very many contents costs no more than many small ones.
+    The order differs from band to band. In most bands these pairs link all
+    contents, however many; ``pairs_across`` finds what is left in the others.
     """
-    keys = distinct.select("content", F.explode(F.array(*[F.xxhash64(*two) for two in combinations(VALUES, 2)])).alias("band"))
+    keys = bands(distinct)
     place = F.col("content").bitwiseXOR(F.col("band"))
     ends = keys.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     other = F.explode(F.array("first", "last")).alias("other")
@@ -90,12 +94,50 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
     return pairs.where("content <> other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
 
 
+def unsettled(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """``content`` and ``component`` of all contents in bands of four or more that ``groups`` leaves in several components.
+
+    In smaller bands the first and the last have met all others.
+    """
+    keys = (bands(distinct).join(groups, F.col("content") == F.col("node"), "left")
+            .select("content", "band", F.coalesce("component", "content").alias("component")))
+    several = keys.groupBy("band").agg(F.count("*").alias("contents"), F.min("component").alias("least"), F.max("component").alias("most"))
+    return keys.join(several.where("contents > 3 and least <> most").select("band"), "band").select("content", "component").distinct()
+
+
+def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component`` and ``shingles``.
+
+    If two sets are similar, they share one of the rarest shingles of each: of
+    n shingles, all but ``similarity`` times n, and one more. So no similar
+    pair is missed, and shingles that very many lines share bring none together.
+    """
+    each = stored(members.select("content", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "line-shingle")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
+    ranked = each.join(shared, "shingle")
+    ranked = ranked.groupBy("content", "component", "size").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
+    length = F.size("ranked") - F.ceil(F.col("size") * similarity - 1e-6) + 1  # those of one line alone come first and are left out
+    rarest = F.slice("ranked.shingle", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
+    keys = stored(ranked.select("content", "component", "size", F.explode(rarest).alias("shingle")), "rare-shingles")
+    left, right = (keys.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size")]) for side in "ab")
+    able = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * similarity - 1e-6
+    return (left.join(right, "shingle").where((F.col("a_content") < F.col("b_content")) & (F.col("a_component") != F.col("b_component")) & able)
+            .select(F.col("a_content").alias("a"), F.col("b_content").alias("b")).distinct())
+
+
 def similarity_of(left: str, right: str) -> Column:
     """Jaccard similarity of two sets of shingles."""
     shared = F.size(F.array_intersect(left, right))
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets of shingles are similar."""
+    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
+    return both.where(similarity_of("left", "right") >= similarity).select("a", "b")
+
+
 def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line of ``min_words`` words or more: ``id_col``, ``line_no``, ``component_id`` and ``kept``.
 
@@ -114,9 +156,10 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id
     found = (source.join(wanted, F.col("_doc").eqNullSafe(F.col("doc"))).select("_lines", F.inline("_wanted"))
              .select("content", plain(F.get("_lines", "line_no")).alias("line")).where(F.xxhash64("line") == F.col("content")))
     sets = stored(found.dropDuplicates(["content"]).select("content", shingles("line").alias("shingles")), "line-shingles")
-    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
-    groups = connected_components(both.where(similarity_of("left", "right") >= similarity).select("a", "b"))
+    groups = connected_components(similar_pairs(pairs, sets, similarity))
+    members = stored(unsettled(distinct, groups).join(sets, "content"), "unsettled-lines")
+    across = similar_pairs(pairs_across(members, similarity), sets, similarity)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
     named = (lines.select("doc", "line_no", "content").join(groups, F.col("content") == F.col("node"), "left")
              .select("doc", "line_no", F.coalesce("component", "content").alias("component_id")))
     first = named.groupBy("component_id").agg(F.min(F.struct("doc", "line_no")).alias("first"))

@@ -121,6 +121,18 @@ def test_line_groups_find_similar_pairs_in_a_large_group(spark):
     assert len(by_base[0]) == 1 and sum(len(b) == 1 for b in by_base) >= 29
 
 
+def test_near_copies_among_many_lines_with_a_common_part_are_linked(spark):
+    chance = random.Random(7)
+    word = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    common, texts = " ".join(word() for _ in range(45)), []
+    for _ in range(150):
+        own = [word() for _ in range(15)]
+        texts += [" ".join([common, *own]), " ".join([common, *own[:-1], word()])]
+    found = {r["doc_id"]: r["component_id"] for r in lines.line_groups(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(found[i] == found[i + 1] for i in range(0, 300, 2)) and len(set(found.values())) == 150
+
+
 def test_planned_sequences_hold_every_piece_once():
     chance = np.random.default_rng(1)
     for capacity in (1, 7, 64):
