@@ -78,7 +78,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every longer line of all documents, its group of near-equal lines, and whether it is the one that stays."""
+    """Every line of all documents, its group of equal or similar lines, and whether it is the one that stays."""
     return lines.line_groups(table(spark, folder, "documents"))
 
 

@@ -64,14 +64,15 @@ def least_shingles(line: str) -> Column:
     return F.slice(F.sort_array(once(windows(line), least)), 1, SIGNATURE)
 
 
-def signed_lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
+def signed_lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
     """``doc``, ``line_no``, a hash that names the line's ``content``, and its MinHash signature: its least shingles.
 
-    A line of fewer different shingles than the signature has nulls at the end.
+    A line of fewer different shingles than the signature has nulls at the end,
+    one of fewer than ``min_chars`` characters has nulls alone.
     """
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    long_enough = lines.withColumn("line", plain("line")).where(F.col("line").rlike(rf"^(\S+\s+){{{min_words - 1}}}\S"))
-    signed = long_enough.select("doc", "line_no", F.xxhash64("line").alias("content"), least_shingles("line").alias("least"))
+    least = F.when(F.length("line") >= min_chars, least_shingles("line"))
+    signed = lines.withColumn("line", plain("line")).select("doc", "line_no", F.xxhash64("line").alias("content"), least.alias("least"))
     return signed.select("doc", "line_no", "content", *[F.get("least", F.lit(i)).alias(name) for i, name in enumerate(VALUES)])
 
 
@@ -138,16 +139,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return both.where(similarity_of("left", "right") >= similarity).select("a", "b")
 
 
-def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line of ``min_words`` words or more: ``id_col``, ``line_no``, ``component_id`` and ``kept``.
+def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every line of every text: ``id_col``, ``line_no``, ``component_id`` and ``kept``.
 
     Lines are numbered from 0 within their text; case and outer white space
-    don't count. Of each component the line with the least id and number is
-    kept. Shorter lines recur in clean text and are no one's copy; they, and
-    null texts, have no row. Rows that share an id count as one document.
+    don't count. Lines of ``min_chars`` characters or more are grouped by
+    similarity, shorter ones only if they are equal, as one character can
+    change what they say. Of each component the line with the least id and
+    number is kept. Blank lines part paragraphs, so all of them are kept. Null
+    texts have no row. Rows that share an id count as one document.
     """
-    lines = stored(signed_lines(docs, min_words, id_col, text_col), "lines")
-    distinct = lines.groupBy("content").agg(*[F.min(name).alias(name) for name in VALUES])  # equal within a content
+    lines = stored(signed_lines(docs, min_chars, id_col, text_col), "lines")
+    distinct = lines.where(F.col(VALUES[0]).isNotNull()).groupBy("content").agg(*[F.min(name).alias(name) for name in VALUES])  # equal within a content
     pairs = stored(candidate_pairs(distinct), "line-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     wanted = lines.join(paired, "content").groupBy("content").agg(F.min(F.struct("doc", "line_no")).alias("first"))
@@ -165,7 +168,7 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_words: int = 8, id
     first = named.groupBy("component_id").agg(F.min(F.struct("doc", "line_no")).alias("first"))
     return named.join(first, "component_id").select(
         F.col("doc").alias(id_col), "line_no", "component_id",
-        F.struct("doc", "line_no").eqNullSafe(F.col("first")).alias("kept"))
+        (F.struct("doc", "line_no").eqNullSafe(F.col("first")) | (F.col("component_id") == F.xxhash64(F.lit("")))).alias("kept"))
 
 
 def without_lines(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,4 +178,4 @@ def without_lines(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", te
     left = F.array_join(F.array_compact(numbered), "\n")
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_doc"]), "left")
     return (joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left))
-            .where(F.col("_gone").isNull() | (F.trim(text_col) != "")).select(*docs.columns))
+            .where(F.col("_gone").isNull() | (F.trim(F.col(text_col), F.lit(" \t\r\n\f\v")) != "")).select(*docs.columns))

@@ -70,10 +70,10 @@ def test_similar_lines_form_groups_and_the_first_stays(spark):
     groups = lines.line_groups(docs)
     start = len(ODD)
     found = {(r["doc_id"], r["line_no"]): r for r in groups.collect() if r["doc_id"] is not None and r["doc_id"] >= start}
-    assert {at for at, r in found.items() if r["kept"]} == {(start, 0), (start, 2), (start + 1, 0)}
+    assert {at for at, r in found.items() if r["kept"]} == {(start, 0), (start, 1), (start, 2), (start + 1, 0)}
     assert len({found[at]["component_id"] for at in [(start, 0), (start + 1, 1), (start + 2, 0), (start + 2, 2)]}) == 1
     left = by_id(lines.without_lines(docs, groups))
-    assert left[start + 1]["text"] == "own words that nobody else has written in any other text so far\nshort line"
+    assert left[start + 1]["text"] == "own words that nobody else has written in any other text so far"
     assert start + 2 not in left and left[start]["text"] == texts[start]
     assert lines.line_groups(docs.limit(0)).count() == 0
 
@@ -97,6 +97,16 @@ def test_line_similarity_is_the_jaccard_of_character_shingles(spark):
         assert row["similarity"] == pytest.approx(len(left & right) / len(left | right))
 
 
+def test_short_lines_and_lines_without_spaces_are_grouped(spark):
+    licence, chinese = "Released under the MIT License.", "委员会星期二开会讨论横跨河流的新桥以及它可能给全镇带来的费用和好处" * 4
+    docs = documents(spark, [f"{licence}\n\n{chinese}", f" {licence}\n\n{chinese}了\nReleased under the MIT Licence.", f"{licence}\n\n\n{chinese}"])
+    groups = lines.line_groups(docs)
+    found = {(r["doc_id"], r["line_no"]): r["kept"] for r in groups.where("doc_id is not null").collect()}
+    assert len(found) == 11 and {at for at, kept in found.items() if not kept} == {(1, 0), (1, 2), (2, 0), (2, 3)}
+    left = by_id(lines.without_lines(docs, groups))
+    assert left[1]["text"] == "\nReleased under the MIT Licence." and 2 not in left
+
+
 def test_lines_that_differ_after_a_word_s_start_stay_apart(spark):
     addresses = [" ".join(f"https://www.example.org/{name}/{i}" for i in range(8)) for name in ("rivers-and-lakes", "old-bridges")]
     found = lines.line_groups(documents(spark, addresses)).where("doc_id is not null").collect()
