@@ -15,6 +15,15 @@ from loanbook.llm import jobs, language, leaks, lines, simhash
 from loanbook.llm.stored import stored
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with a unique ``_row``: ids can be null or repeat, but a row's file and place in it can't.
+
+    It sorts by id first, so the document with the least id is still the first.
+    """
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return docs.select("*", place.alias("_row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
     names = ("_language", "_language_score")
@@ -24,20 +33,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier document has; those with no other line go."""
-    return lines.without_lines(docs, lines.line_groups(docs))
+    rows = with_row(docs)
+    return lines.without_lines(rows, lines.line_groups(rows, id_col="_row"), id_col="_row").drop("_row")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    first = (simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+    rows = with_row(docs)
+    first = simhash.near_duplicates(rows, id_col="_row").where("_row = component_id").select(F.col("_row").alias("_first"))
+    return rows.join(first, rows["_row"] == first["_first"], "left_semi").drop("_row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, jobs.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_leaked"]), "left_anti")
+    rows = with_row(docs)
+    found = leaks.find_leaks(rows, jobs.table(spark, sf_dir, "benchmark"), keep=("_row",)).select(F.col("_row").alias("_leaked")).distinct()
+    return rows.join(found, rows["_row"] == found["_leaked"], "left_anti").drop("_row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -220,3 +220,20 @@ def test_pipeline_stages_keep_clean_documents(spark, sf_small):
         docs = left
     pieces = corpus_pipeline.packed(spark, docs, sf_small)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_stages_tell_documents_with_null_or_equal_ids_apart(spark, sf_small):
+    import corpus_pipeline
+
+    item = max((r[0] for r in jobs.table(spark, sf_small, "benchmark").select("text").collect()), key=len)
+    clean = "the committee met on tuesday to talk about the new bridge across the river and its likely cost"
+    other = "nobody had expected that so many boats would come to the small harbour before the storm began"
+    kept = {
+        corpus_pipeline.without_benchmarks: ([(None, item), (None, clean), (1, item), (1, other)], [clean, other]),
+        corpus_pipeline.new_lines: ([(None, clean), (None, f"{clean}\n{other}"), (1, clean), (1, other)], [clean, other]),
+        corpus_pipeline.one_of_each: ([(None, clean), (None, other), (1, clean), (1, clean), (1, other)], [clean, other]),
+    }
+    for stage, (rows, expected) in kept.items():
+        docs = jobs.stored(spark.createDataFrame(rows, "doc_id long, text string"), "test-ids")
+        left = stage(spark, docs, sf_small)
+        assert left.columns == docs.columns and sorted("\n".join(r["text"] for r in left.collect()).split("\n")) == sorted(expected), stage.__name__
