@@ -106,22 +106,27 @@ def unsettled(distinct: DataFrame, groups: DataFrame) -> DataFrame:
     return keys.join(several.where("contents > 3 and least <> most").select("band"), "band").select("content", "component").distinct()
 
 
+def sizes_allow(left: Column, right: Column, similarity: float) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(left, right) >= F.greatest(left, right) * similarity - 1e-6
+
+
 def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component`` and ``shingles``.
+    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component``, ``shingles`` and their ``size``.
 
     If two sets are similar, they share one of the rarest shingles of each: of
     n shingles, all but ``similarity`` times n, and one more. So no similar
     pair is missed, and shingles that very many lines share bring none together.
     """
-    each = stored(members.select("content", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "line-shingle")
+    each = members.select("content", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
-    ranked = each.join(shared, "shingle")
-    ranked = ranked.groupBy("content", "component", "size").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
+    ranked = each.join(shared, "shingle").groupBy("content").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
+    ranked = ranked.join(members.select("content", "component", "size"), "content")
     length = F.size("ranked") - F.ceil(F.col("size") * similarity - 1e-6) + 1  # those of one line alone come first and are left out
     rarest = F.slice("ranked.shingle", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
     keys = stored(ranked.select("content", "component", "size", F.explode(rarest).alias("shingle")), "rare-shingles")
     left, right = (keys.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size")]) for side in "ab")
-    able = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * similarity - 1e-6
+    able = sizes_allow(F.col("a_size"), F.col("b_size"), similarity)
     return (left.join(right, "shingle").where((F.col("a_content") < F.col("b_content")) & (F.col("a_component") != F.col("b_component")) & able)
             .select(F.col("a_content").alias("a"), F.col("b_content").alias("b")).distinct())
 
@@ -134,7 +139,9 @@ def similarity_of(left: str, right: str) -> Column:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets of shingles are similar."""
-    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+    sizes = [sets.select(F.col("content").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab"]
+    able = pairs.join(sizes[0], "a").join(sizes[1], "b").where(sizes_allow(F.col("a_size"), F.col("b_size"), similarity))
+    both = (able.select("a", "b").join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
     return both.where(similarity_of("left", "right") >= similarity).select("a", "b")
 
@@ -158,7 +165,8 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, i
     source = docs.select(F.col(id_col).alias("_doc"), F.split(text_col, "\n").alias("_lines"))
     found = (source.join(wanted, F.col("_doc").eqNullSafe(F.col("doc"))).select("_lines", F.inline("_wanted"))
              .select("content", plain(F.get("_lines", "line_no")).alias("line")).where(F.xxhash64("line") == F.col("content")))
-    sets = stored(found.dropDuplicates(["content"]).select("content", shingles("line").alias("shingles")), "line-shingles")
+    sets = found.dropDuplicates(["content"]).select("content", once(shingles("line"), lambda s: F.struct(s.alias("shingles"), F.size(s).alias("size"))).alias("set"))
+    sets = stored(sets.select("content", "set.*"), "line-shingles")
     groups = connected_components(similar_pairs(pairs, sets, similarity))
     members = stored(unsettled(distinct, groups).join(sets, "content"), "unsettled-lines")
     across = similar_pairs(pairs_across(members, similarity), sets, similarity)
