@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm import chat, language, leaks, lines, packing, quality, secret_scan, simhash, token_counts, toxicity
+from loanbook.llm import (
+    chat, language, leaks, lines, packing, prefix_tree, quality, reputation, secret_scan, simhash, structure, token_counts, toxicity,
+)
+from loanbook.llm.group_streams import joined_digests
 from loanbook.llm.stored import stored
 
 SEQUENCE_TOKENS, END_ID = 4096, 2
@@ -107,3 +110,55 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of openings that conversations share, each node with a digest of the conversations that end there."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    node = F.concat_ws(":", *prefix_tree.NODE).alias("node")
+    ids = F.sort_array(F.collect_list("conv_id")).cast("array<string>")
+    # A list of many conversations is joined piece by piece, so only the pieces meet in one task.
+    pieces = ends.groupBy(node, F.expr("conv_id div 1000").alias("piece")).agg(F.array_join(ids, ",").alias("ids"))
+    listed_ends = nodes.select("*", node).join(joined_digests(pieces, ","), "node", "left")
+    return listed_ends.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                              F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+# Hosts under these are judged by rule: a host and the start of a path.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page by rule or by its host's reputation; a page's label is the quality of the document with its id."""
+    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
+    return reputation.judge_pages(table(spark, folder, "pages"), labels, URL_RULES)
+
+
+def turn_faults(numbered: DataFrame) -> DataFrame:
+    """Per conversation: missing turn numbers, turns by fault, and neighbours whose roles can't follow each other."""
+    order = Window.partitionBy("conv_id").orderBy("place")
+    initial = F.left("role", F.lit(1))
+    new = F.col("turn").isNotNull() & ~F.col("turn").eqNullSafe(F.lag("turn").over(order))
+    pair = F.concat(F.lag(initial).over(order), initial)
+    seen = numbered.select("conv_id", "turn", "fault", new.alias("new"), (~pair.isin("su", "ua", "au")).alias("illegal"))
+    gaps = F.max("turn") - F.min("turn") + 1 - F.count_if("new")
+    return seen.groupBy("conv_id").agg(F.coalesce(gaps, F.lit(0)).alias("gaps"), *[
+        F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")], F.count_if("illegal").alias("illegal"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation of ``conversations``: its faults, and the cost, edits and digest of its cheapest repair."""
+    numbered = stored(structure.numbered_turns(turns), "numbered-turns")
+    edits = stored(structure.repair_conversations(numbered), "edits")
+
+    def joined(text: str, order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+
+    pieces = edits.groupBy("conv_id", F.expr("step div 1000").alias("piece")).agg(F.sum("cost").alias("cost"), joined("edit", "step").alias("edits"))
+    audits = pieces.groupBy("conv_id").agg(F.sum("cost").alias("cost"), joined("edits", "piece").alias("audit"))
+    said = edits.where("edit <> 'D'").select("conv_id", "step", F.concat("role", F.lit(":"), "text").alias("said"))
+    found = (conversations.select("conv_id").distinct().join(turn_faults(numbered), "conv_id", "left")
+             .join(audits, "conv_id", "left").join(joined_digests(said, "\n"), "conv_id", "left"))
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
