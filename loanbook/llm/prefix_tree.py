@@ -15,7 +15,7 @@ from loanbook.llm.stored import stored
 # A node's name: how many turns it has, and two hashes of all of them with their places.
 NODE = ["depth", "left", "right"]
 PARENT = [f"parent_{c}" for c in NODE]
-ROOT = {c: F.lit(0).cast("long") for c in NODE}
+ROOT = {c: "0L" for c in NODE}
 
 
 def openings(turns: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def collapsed(paths: DataFrame, conversations: DataFrame) -> tuple[DataFrame, Da
     """Where each conversation ends, and each different sequence with the ``weight`` and the least ``conv_id`` of its conversations."""
     last = paths.groupBy("conv_id").agg(F.max(F.struct(*NODE)).alias("last"))
     known = conversations.select("conv_id").where("conv_id is not null").distinct()
-    ends = known.join(last, "conv_id", "left").select("conv_id", *[F.coalesce(f"last.{c}", ROOT[c]).alias(c) for c in NODE])
+    ends = known.join(last, "conv_id", "left").select("conv_id", *[F.coalesce(f"last.{c}", F.expr(ROOT[c])).alias(c) for c in NODE])
     ends = stored(ends, "conversation-ends")
     return ends, ends.groupBy(*NODE).agg(F.count("*").alias("weight"), F.min("conv_id").alias("conv_id"))
 
@@ -44,7 +44,7 @@ def collapsed(paths: DataFrame, conversations: DataFrame) -> tuple[DataFrame, Da
 def weighted_openings(paths: DataFrame, sequences: DataFrame) -> DataFrame:
     """The openings of one conversation for each sequence, the empty one included, with its ``weight`` and whether it is a ``leaf``."""
     weights = sequences.select("conv_id", "weight", F.col("depth").alias("turns"))
-    root = weights.select("conv_id", F.lit(0).cast("long").alias("size"), *[v.alias(c) for c, v in ROOT.items()],
+    root = weights.select("conv_id", F.lit(0).cast("long").alias("size"), *[F.expr(value).alias(c) for c, value in ROOT.items()],
                           *[F.lit(None).cast("long").alias(c) for c in PARENT], "weight", "turns")
     rows = stored(paths.join(weights, "conv_id").select(*root.columns).union(root), "openings")
     continued = rows.where("depth < turns").select(*NODE).distinct()
