@@ -247,3 +247,21 @@ def safe_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """numerator / denominator as a double; NULL when the denominator is 0 or NULL."""
     den = _col(denominator).cast("double")
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(_col(numerator).cast("double") / den)
+
+
+def payment_failed(status: ColumnLike, amount: ColumnLike) -> Column:
+    """Whether a payment was reversed or returned, by its status as staged or by a negative amount."""
+    return F.coalesce(_col(status).isin("REVERSED", "RETURNED"), F.lit(False)) | F.coalesce(_col(amount) < 0, F.lit(False))
+
+
+def month_number(d: ColumnLike) -> Column:
+    """Months since the year 0, so that differences count calendar months."""
+    return F.year(_col(d)) * 12 + F.month(_col(d)) - 1
+
+
+def delinquency(days_past_due: ColumnLike) -> Column:
+    """The usual status label for so many days past due."""
+    days = _col(days_past_due)
+    return (F.when(days <= 0, F.lit("Current")).when(days <= 15, F.lit("In Grace Period"))
+            .when(days <= 30, F.lit("Late (16-30 days)")).when(days <= 120, F.lit("Late (31-120 days)"))
+            .otherwise(F.lit("Default")))

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.plans import builds as B
 from loanbook.plans import checks as CK
+from loanbook.plans import cohorts as C
 from loanbook.plans import dimensions as D
 from loanbook.plans import facts as FC
+from loanbook.plans import forecasts as FO
 from loanbook.plans import insights as I
 from loanbook.plans import loading as L
 from loanbook.plans import marts as M
+from loanbook.plans import settlement as SE
 from loanbook.plans import staging as S
+from loanbook.plans import successions as SU
 from loanbook.schemas import RAW_LOANS, RAW_PAYMENTS
 from loanbook.session import run_folder, shared_dir
 from loanbook.sources.raw import raw_schema_report, read_raw, table_path
@@ -498,6 +502,56 @@ def borrowers_by_region_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     return I.borrowers_by_region_approx(loans_plan(spark, raw_dir))
 
 
+# -- outlook: lateness, defaults, forecasts and what comes next -------------------------------------
+
+# The last day of the given history: what the reports below count as today when no date is given.
+DEFAULT_REPORT_DATE = dt.date(2024, 12, 31)
+DEFAULT_CUTOFF = dt.date(2022, 1, 1)
+
+
+def loan_days_past_due(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """How late each billed loan is once payments have settled its earliest instalments."""
+    configure(spark)
+    return SE.days_past_due(read_raw(spark, raw_dir, "scheduled_payments"), staged_payments(spark, raw_dir), as_of)
+
+
+def default_probability_scores(spark: SparkSession, raw_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Likelihood of default of every loan issued since ``cutoff``, learnt from all loans before."""
+    configure(spark)
+    return FO.default_probability_scores(loans_plan(spark, raw_dir), cutoff)
+
+
+def next_loan_purposes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What borrowers take next after a loan for each purpose, and how soon."""
+    configure(spark)
+    return SU.next_loan_purposes(loans_plan(spark, raw_dir))
+
+
+def cash_flow_forecast(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Principal and interest still to come in from open loans, month by month."""
+    configure(spark)
+    return FO.cash_flow_forecast(loans_plan(spark, raw_dir), as_of)
+
+
+def vintage_default_curve(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Cumulative default rate of each origination month by months on book."""
+    configure(spark)
+    return C.vintage_default_curve(loans_plan(spark, raw_dir), as_of)
+
+
+def customer_version_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer records whose income, ownership or utilization changed, with the version before."""
+    configure(spark)
+    return SU.customer_version_changes(staged_customers(spark, raw_dir))
+
+
+def loan_status_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How loans moved between status categories when the loan updates were merged."""
+    configure(spark)
+    before = loans_plan(spark, raw_dir)
+    return C.status_migration(before, B.plan_merge(before, _fresh_fact_loans(spark, raw_dir), "loan_id").winners)
+
+
 # -- loading CSV files ----------------------------------------------------------------------
 
 # Load time stamped on loaded CSV rows when none is given.

@@ -48,10 +48,13 @@ RAW_CUSTOMERS = _struct([
     ("application_type", _STRING), ("loaded_at", _TS),
 ])
 
-LOAN_CSV_LINES = _struct([("file_name", _STRING), ("line_number", _LONG), ("line", _STRING)])
+SCHEDULED_PAYMENTS = _struct([("loan_id", _LONG), ("due_date", _DATE), ("amount_due", _DOUBLE)])
 
-# Delivered CSV files carry raw_loans' columns without loaded_at, in the same order.
+CSV_LINES = _struct([("file_name", _STRING), ("line_number", _LONG), ("line", _STRING)])
+
+# Delivered CSV files carry the raw tables' columns without loaded_at, in the same order.
 LOAN_CSV_COLUMNS = [f.name for f in RAW_LOANS.fields if f.name != "loaded_at"]
+PAYMENT_CSV_COLUMNS = [f.name for f in RAW_PAYMENTS.fields if f.name != "loaded_at"]
 
 RAW_SCHEMAS = {
     "raw_loans": RAW_LOANS,
@@ -59,7 +62,9 @@ RAW_SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "loan_updates": RAW_LOANS,
     "payment_updates": RAW_PAYMENTS,
-    "loan_csv_lines": LOAN_CSV_LINES,
+    "scheduled_payments": SCHEDULED_PAYMENTS,
+    "loan_csv_lines": CSV_LINES,
+    "payment_csv_lines": CSV_LINES,
 }
 
 # Key column of each raw table.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanbook import jobs
 from loanbook.plans import loading as L
-from loanbook.schemas import LOAN_CSV_COLUMNS, LOAN_CSV_LINES, RAW_LOANS
+from loanbook.schemas import LOAN_CSV_COLUMNS, CSV_LINES, RAW_LOANS
 from loanbook.session import shared_dir
 from loanbook.sources.raw import read_raw
 from loanbook.sources.store import TableStore
@@ -131,7 +131,7 @@ def made_up_lines(spark):
         ("b.csv", 3, ",".join(good_fields(loan_id="9", delinq_2yrs="1.5"))),
         ("b.csv", 4, ",".join(good_fields(loan_id="", issue_d="2024-02-30"))),
     ]
-    return spark.createDataFrame(lines, LOAN_CSV_LINES)
+    return spark.createDataFrame(lines, CSV_LINES)
 
 
 def check_against_python(spark, lines_df, loans_df):
