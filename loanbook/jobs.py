@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.plans import builds as B
 from loanbook.plans import checks as CK
 from loanbook.plans import cohorts as C
+from loanbook.plans import delivery as DL
 from loanbook.plans import dimensions as D
 from loanbook.plans import facts as FC
 from loanbook.plans import forecasts as FO
@@ -28,6 +29,7 @@ from loanbook.plans import staging as S
 from loanbook.plans import successions as SU
 from loanbook.schemas import RAW_LOANS, RAW_PAYMENTS
 from loanbook.session import run_folder, shared_dir
+from loanbook.sources.csv_lines import parse_lines, rejected_lines
 from loanbook.sources.raw import raw_schema_report, read_raw, table_path
 from loanbook.sources.store import TableStore
 from loanbook.streaming import arrivals as ST
@@ -63,14 +65,19 @@ def publish(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> Data
     return store.read(name)
 
 
+def raw_table(spark: SparkSession, raw_dir: str, name: str, store: TableStore | None = None) -> DataFrame:
+    """Raw table ``name`` with the rows that CSV loads have appended to it in ``store``, the warehouse by default."""
+    return L.grown(store or warehouse(spark, raw_dir), name, read_raw(spark, raw_dir, name))
+
+
 # -- staging -------------------------------------------------------------------
 
 def staged_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return S.stg_loans(read_raw(spark, raw_dir, "raw_loans"))
+    return S.stg_loans(raw_table(spark, raw_dir, "raw_loans"))
 
 
 def staged_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return S.stg_payments(read_raw(spark, raw_dir, "raw_payments"))
+    return S.stg_payments(raw_table(spark, raw_dir, "raw_payments"))
 
 
 def staged_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -208,8 +215,9 @@ def full_build(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF
                store: TableStore | None = None) -> DataFrame:
     """Write all thirteen tables from the raw tables; one (table_name, row_count) row per table."""
     configure(spark)
-    loans, payments, customers = _raw(spark, raw_dir, "raw_loans", "raw_payments", "raw_customers")
-    return B.full_build(spark, loans, payments, customers, store or warehouse(spark, raw_dir), as_of)
+    store = store or warehouse(spark, raw_dir)
+    loans, payments, customers = [raw_table(spark, raw_dir, name, store) for name in ("raw_loans", "raw_payments", "raw_customers")]
+    return B.full_build(spark, loans, payments, customers, store, as_of)
 
 
 def incremental_build(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -554,19 +562,20 @@ def loan_status_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- loading CSV files ----------------------------------------------------------------------
 
-# Load time stamped on loaded CSV rows when none is given.
+# Load times stamped on loaded CSV rows when none is given.
 DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 2, 6, 0, 0)
+DEFAULT_DELIVERY_TIME = dt.datetime(2025, 5, 1, 0, 0, 0)
 
 
 def _csv_plan(spark: SparkSession, raw_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> L.CsvLoadPlan:
-    lines, loans = _raw(spark, raw_dir, "loan_csv_lines", "raw_loans")
-    return L.plan_csv_load(lines, loans, load_time)
+    lines = read_raw(spark, raw_dir, L.LOANS.lines)
+    return L.plan_csv_load(parse_lines(lines, L.LOANS.fields), raw_table(spark, raw_dir, "raw_loans"), load_time)
 
 
 def loan_csv_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Non-header CSV lines that cannot become a raw loan row, unchanged."""
     configure(spark)
-    return _csv_plan(spark, raw_dir).rejects
+    return rejected_lines(parse_lines(read_raw(spark, raw_dir, L.LOANS.lines), L.LOANS.fields))
 
 
 def assign_loan_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -577,10 +586,29 @@ def assign_loan_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def raw_loan_csv_load(spark: SparkSession, raw_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
                       store: TableStore | None = None) -> DataFrame:
-    """Load the CSV files not loaded before; return the raw loan rows appended."""
+    """Load the loan CSV files that the warehouse hasn't loaded before; return the raw loan rows appended."""
     configure(spark)
-    lines, loans = _raw(spark, raw_dir, "loan_csv_lines", "raw_loans")
-    return L.load_loan_csv(store or run_store(spark, "raw_loan_csv_load"), lines, loans, load_time)
+    return L.load_csv(store or warehouse(spark, raw_dir), read_raw(spark, raw_dir, L.LOANS.lines),
+                      read_raw(spark, raw_dir, "raw_loans"), load_time)
+
+
+def trial_loan_csv_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``raw_loan_csv_load`` of all delivered files into a store of its own, which leaves the warehouse as it is."""
+    return raw_loan_csv_load(spark, raw_dir, store=run_store(spark, "raw_loan_csv_load"))
+
+
+def delivery_build(spark: SparkSession, raw_dir: str, load_time: dt.datetime = DEFAULT_DELIVERY_TIME, as_of: dt.date = DEFAULT_AS_OF,
+                   store: TableStore | None = None) -> DataFrame:
+    """Take new loan and payment CSV files into the warehouse's raw tables, facts, dimensions and marts; rows per table before and after."""
+    configure(spark)
+    delivered = {name: read_raw(spark, raw_dir, name) for name in ("raw_loans", "raw_payments", "raw_customers")}
+    lines = {feed.table: read_raw(spark, raw_dir, feed.lines) for feed in L.FEEDS.values()}
+    return DL.deliver(spark, store or warehouse(spark, raw_dir), delivered, lines, load_time, as_of)
+
+
+def trial_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``delivery_build`` of all delivered files in a store of its own, which leaves the warehouse as it is."""
+    return delivery_build(spark, raw_dir, store=run_store(spark, "delivery_build"))
 
 
 # -- streams --------------------------------------------------------------------------------

@@ -35,17 +35,16 @@ ROW_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
 
 
-class _Staging:
+class Staging:
     """Collects uncommitted versions of one build and reads them back."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, staged: dict[str, tuple[str, int]] | None = None):
         self.store = store
-        self.staged: dict[str, tuple[str, int]] = {}
+        self.staged = dict(staged or {})
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
-        version, rows = self.store.stage(name, df)
-        self.staged[name] = (version, rows)
-        return self.store.spark.read.parquet(self.store.version_path(name, version))
+        self.staged[name] = self.store.stage(name, df)
+        return self.store.read_version(name, self.staged[name][0])
 
     def keep(self, name: str) -> None:
         """Leave ``name`` at its committed version but report it with this build."""
@@ -59,7 +58,7 @@ class _Staging:
         return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
 
 
-def _marts(stage: _Staging, loans: DataFrame, borrowers: DataFrame, as_of: dt.date) -> None:
+def _marts(stage: Staging, loans: DataFrame, borrowers: DataFrame, as_of: dt.date) -> None:
     stage.put("mart_default_analysis", M.mart_default_analysis(loans, borrowers))
     stage.put("mart_product_penetration", M.mart_product_penetration(loans, borrowers))
     stage.put("mart_portfolio_performance", M.mart_portfolio_performance(loans))
@@ -72,7 +71,7 @@ def full_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: DataFram
 
     Returns (table_name, row_count) per written table.
     """
-    stage = _Staging(store)
+    stage = Staging(store)
     loans = stage.put("stg_loans", S.stg_loans(raw_loans))
     payments = stage.put("stg_payments", S.stg_payments(raw_payments))
     customers = stage.put("stg_customers", S.stg_customers(raw_customers))
@@ -134,22 +133,32 @@ def incremental_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: D
     """
     if not all(store.exists(name) for name in BUILD_ORDER):
         full_build(spark, raw_loans, raw_payments, raw_customers, store, as_of)
-    stage = _Staging(store)
-    loans = stage.put("stg_loans", S.stg_loans(raw_loans.unionByName(loan_updates)))
-    payments = stage.put("stg_payments", S.stg_payments(raw_payments.unionByName(payment_updates)))
+    stage = Staging(store)
+    rebuild(stage, raw_loans.unionByName(loan_updates), raw_payments.unionByName(payment_updates), raw_customers, as_of)
+    stage.commit()
+    return stage.report(spark)
+
+
+def rebuild(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame, as_of: dt.date,
+            new_loans: DataFrame | None = None, new_payments: DataFrame | None = None) -> None:
+    """Stage all tables anew over grown sources, but the facts, into which new rows are merged.
+
+    The new fact rows are ``new_loans`` and ``new_payments``; without them, all
+    rows of the sources loaded after the fact's newest one.
+    """
+    loans = stage.put("stg_loans", S.stg_loans(raw_loans))
+    payments = stage.put("stg_payments", S.stg_payments(raw_payments))
     customers = stage.put("stg_customers", S.stg_customers(raw_customers))
     borrowers = stage.put("dim_borrowers", D.dim_borrowers(customers, loans))
     stage.put("dim_loan_products", D.dim_loan_products(loans))
     stage.put("dim_geography", D.dim_geography(loans))
     stage.keep("dim_dates")
-    fact_loans = _merge_into_stage(stage, "fct_loan_originations", FC.fct_loan_originations(loans), "loan_id")
-    _merge_into_stage(stage, "fct_payments", FC.fct_payments(payments), "payment_id")
+    fact_loans = _merge_into_stage(stage, "fct_loan_originations", FC.fct_loan_originations(loans) if new_loans is None else new_loans, "loan_id")
+    _merge_into_stage(stage, "fct_payments", FC.fct_payments(payments) if new_payments is None else new_payments, "payment_id")
     _marts(stage, fact_loans, borrowers, as_of)
-    stage.commit()
-    return stage.report(spark)
 
 
-def _merge_into_stage(stage: _Staging, name: str, fresh: DataFrame, key: str) -> DataFrame:
+def _merge_into_stage(stage: Staging, name: str, fresh: DataFrame, key: str) -> DataFrame:
     target = stage.store.read(name)
     plan = plan_merge(target, fresh, key)
     if plan.counted.limit(1).count() == 0:

@@ -23,6 +23,11 @@ STG_LOANS_COLUMNS = [
 ]
 
 
+def valid_loans(raw_loans: DataFrame) -> DataFrame:
+    """Raw loans with a positive amount; all others are left out of staging."""
+    return raw_loans.where(F.col("loan_amnt") > 0)
+
+
 def stg_loans(raw_loans: DataFrame, strict: bool = True) -> DataFrame:
     """Loans with a positive amount; term and employment length parsed, status classified.
 
@@ -30,7 +35,7 @@ def stg_loans(raw_loans: DataFrame, strict: bool = True) -> DataFrame:
     with ``strict=False`` such text becomes NULL.
     """
     c = F.col
-    return raw_loans.where(c("loan_amnt") > 0).select(
+    return valid_loans(raw_loans).select(
         "loan_id", "member_id", "loan_amnt", "funded_amnt", "funded_amnt_inv",
         R.term_months("term", strict).alias("term_months"),
         "int_rate", "installment", "grade", "sub_grade",
@@ -58,10 +63,15 @@ STG_PAYMENTS_COLUMNS = [
 ]
 
 
+def valid_payments(raw_payments: DataFrame) -> DataFrame:
+    """Raw payments with an amount; all others are left out of staging."""
+    return raw_payments.where(F.col("payment_amnt").isNotNull())
+
+
 def stg_payments(raw_payments: DataFrame) -> DataFrame:
     """Payments with an amount (zero and negative kept), classified LATE, MISSED or ON_TIME."""
     c = F.col
-    return raw_payments.where(c("payment_amnt").isNotNull()).select(
+    return valid_payments(raw_payments).select(
         "payment_id", "loan_id", "payment_date",
         c("payment_amnt").alias("payment_amount"),
         c("principal_amnt").alias("principal_amount"),

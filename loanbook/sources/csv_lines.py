@@ -1,4 +1,4 @@
-"""Loading delivered loan CSV files, kept as one row per line.
+"""Parsing delivered CSV files, kept as one row per line.
 
 A data line is accepted when it splits into exactly the declared number of
 fields under the quoting rules (a field in double quotes may hold commas and
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.times import ntz_literal
-from loanbook.schemas import LOAN_CSV_COLUMNS, RAW_LOANS
 
 # One CSV field: a quoted field (inner quotes doubled) or an unquoted field
 # without commas or quotes.
@@ -55,15 +54,14 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
-def parse_loan_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its typed fields and an ``accepted`` flag.
+def parse_lines(lines: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Every non-header line with its typed ``fields`` and an ``accepted`` flag.
 
     Line 1 of each file is its header and is dropped here. The line is split
     and unquoted once, into an array; the typed columns and the rejection
     test then read its elements.
     """
-    n = len(LOAN_CSV_COLUMNS)
-    types = {f.name: f.dataType for f in RAW_LOANS.fields}
+    names, n = [f.name for f in fields], len(fields)
     body = lines.where(F.col("line_number") != 1)
     well_formed = (F.length("line") > 0) & F.col("line").rlike(_line_pattern(n))
     texts = F.transform(split_fields(F.col("line")), unquote)
@@ -71,23 +69,23 @@ def parse_loan_lines(lines: DataFrame) -> DataFrame:
                         F.when(well_formed, texts).alias("_t"))
     typed = split.select(
         "file_name", "line_number", "line", "_ok",
-        *[F.col("_t")[i].alias(f"_t_{name}") for i, name in enumerate(LOAN_CSV_COLUMNS)],
-        *[_convert(F.col("_t")[i], types[name]).alias(name) for i, name in enumerate(LOAN_CSV_COLUMNS)])
-    bad = [F.col(f"_t_{name}").isNotNull() & F.col(name).isNull()
-           for name in LOAN_CSV_COLUMNS if not isinstance(types[name], T.StringType)]
+        *[F.col("_t")[i].alias(f"_t_{name}") for i, name in enumerate(names)],
+        *[_convert(F.col("_t")[i], f.dataType).alias(f.name) for i, f in enumerate(fields)])
+    bad = [F.col(f"_t_{f.name}").isNotNull() & F.col(f.name).isNull()
+           for f in fields if not isinstance(f.dataType, T.StringType)]
     any_bad = bad[0]
     for b in bad[1:]:
         any_bad = any_bad | b
     accepted = F.col("_ok") & ~F.coalesce(any_bad, F.lit(False))
-    return typed.select("file_name", "line_number", "line", accepted.alias("accepted"), *LOAN_CSV_COLUMNS)
+    return typed.select("file_name", "line_number", "line", accepted.alias("accepted"), *names)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("accepted")).select("file_name", "line_number", "line")
 
 
-def assign_ids(accepted: DataFrame, existing_ids: DataFrame) -> DataFrame:
-    """Keep supplied loan ids and give each line without one a new, unused id.
+def assign_ids(accepted: DataFrame, existing_ids: DataFrame, key: str) -> DataFrame:
+    """Keep supplied ids and give each line without one a new, unused id.
 
     New ids are ``base + file offset + line number``: ``base`` is the greatest
     id in ``existing_ids`` or among the supplied ids, and each file's offset is
@@ -96,20 +94,20 @@ def assign_ids(accepted: DataFrame, existing_ids: DataFrame) -> DataFrame:
     always gets the same ids. Only one row per file is ordered, never the
     lines themselves.
     """
-    supplied_max = accepted.agg(F.max("loan_id").alias("m"))
-    existing_max = existing_ids.agg(F.max("loan_id").alias("m"))
+    supplied_max = accepted.agg(F.max(key).alias("m"))
+    existing_max = existing_ids.agg(F.max(key).alias("m"))
     base = supplied_max.unionByName(existing_max).agg(F.max("m").alias("base")).first()["base"] or 0
     files = accepted.groupBy("file_name").agg(F.max("line_number").alias("lines"))
     by_name = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file_name", F.coalesce(F.sum("lines").over(by_name), F.lit(0)).alias("offset"))
-    assigned = F.col("loan_id").isNull()
+    assigned = F.col(key).isNull()
     return (accepted.join(offsets, "file_name")
             .withColumn("assigned", assigned)
-            .withColumn("loan_id", F.when(assigned, F.lit(base) + F.col("offset") + F.col("line_number"))
-                        .otherwise(F.col("loan_id")))
+            .withColumn(key, F.when(assigned, F.lit(base) + F.col("offset") + F.col("line_number"))
+                        .otherwise(F.col(key)))
             .drop("offset"))
 
 
-def accepted_loans(parsed_with_ids: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Accepted lines as raw loan rows, stamped with the load time."""
-    return parsed_with_ids.select(*LOAN_CSV_COLUMNS, ntz_literal(load_time).alias("loaded_at"))
+def stamped_rows(accepted: DataFrame, columns: list[str], load_time: dt.datetime) -> DataFrame:
+    """Accepted lines as rows of their raw table, loaded at ``load_time``, with the file and line that each came from."""
+    return accepted.select(*columns, ntz_literal(load_time).alias("loaded_at"), "file_name", "line_number")

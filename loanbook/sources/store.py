@@ -90,6 +90,10 @@ class TableStore:
             raise KeyError(f"table {table} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(table, versions[table][0]))
 
+    def read_version(self, table: str, version: str) -> DataFrame:
+        """One version of a table, committed or not."""
+        return self.spark.read.parquet(self.version_path(table, version))
+
     def read_all(self, table: str) -> DataFrame | None:
         """Every committed version of an append-only table, as one table."""
         log = self.commits()
@@ -119,6 +123,10 @@ class TableStore:
         writer.parquet(path)
         return version, int(seen.get["rows"])
 
+    def stage_and_read(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` written as an uncommitted version and read back, so that it is computed once."""
+        return self.read_version(table, self.stage(table, df)[0])
+
     def commit(self, staged: dict[str, tuple[str, int]]) -> None:
         """Make staged versions visible together, in one commit record file.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loanbook import jobs
 from loanbook.plans import loading as L
-from loanbook.schemas import LOAN_CSV_COLUMNS, CSV_LINES, RAW_LOANS
+from loanbook.schemas import CSV_LINES, LOAN_CSV_COLUMNS, PAYMENT_CSV_COLUMNS, RAW_LOANS, RAW_PAYMENTS
 from loanbook.session import shared_dir
+from loanbook.sources.csv_lines import parse_lines
 from loanbook.sources.raw import read_raw
 from loanbook.sources.store import TableStore
 
@@ -137,7 +138,7 @@ def made_up_lines(spark):
 def check_against_python(spark, lines_df, loans_df):
     rows = [tuple(r) for r in lines_df.collect()]
     accepted, rejected = expected_parse(rows)
-    plan = L.plan_csv_load(lines_df, loans_df, LOAD_TIME)
+    plan = L.plan_csv_load(parse_lines(lines_df, L.LOANS.fields), loans_df, LOAD_TIME)
 
     got_rejects = {(r["file_name"], r["line_number"]) for r in plan.rejects.collect()}
     assert got_rejects == rejected
@@ -161,7 +162,7 @@ def check_against_python(spark, lines_df, loans_df):
 
     got_rows = plan.accepted.collect()
     assert len(got_rows) == len(accepted)
-    assert plan.accepted.columns == [f.name for f in RAW_LOANS.fields]
+    assert plan.accepted.columns == [f.name for f in RAW_LOANS.fields] + ["file_name", "line_number"]
     by_id = {r["loan_id"]: r for r in got_rows}
     for key, values in accepted.items():
         row = by_id[ids[key][0]]
@@ -189,7 +190,7 @@ def test_delivered_lines(spark, request, folder):
 def test_registered_jobs_agree(spark, sf_mid):
     lines = read_raw(spark, sf_mid, "loan_csv_lines")
     non_header = lines.where("line_number != 1").count()
-    accepted = jobs.raw_loan_csv_load(spark, sf_mid).count()
+    accepted = jobs.trial_loan_csv_load(spark, sf_mid).count()
     assert accepted + jobs.loan_csv_rejects(spark, sf_mid).count() == non_header
     assert jobs.assign_loan_ids(spark, sf_mid).count() == accepted
 
@@ -198,13 +199,13 @@ def test_restart_skips_loaded_files(spark, sf_small):
     store = TableStore(spark, shared_dir(spark, "test-csv-load", uuid.uuid4().hex))
     loans = read_raw(spark, sf_small, "raw_loans")
     lines = made_up_lines(spark)
-    first = L.load_loan_csv(store, lines.where("file_name = 'a.csv'"), loans, LOAD_TIME)
+    first = L.load_csv(store, lines.where("file_name = 'a.csv'"), loans, LOAD_TIME)
     assert first.count() == 4
-    again = L.load_loan_csv(store, lines.where("file_name = 'a.csv'"), loans, LOAD_TIME)
+    again = L.load_csv(store, lines.where("file_name = 'a.csv'"), loans, LOAD_TIME)
     assert again.count() == 0
-    second = L.load_loan_csv(store, lines, loans, LOAD_TIME)
+    second = L.load_csv(store, lines, loans, LOAD_TIME)
     assert second.count() == 1
-    everything = L.loaded_loans(store)
-    assert everything.count() == 5
-    assert everything.select("loan_id").distinct().count() == 5
-    assert store.read_all(L.REJECT_TABLE).count() == 9
+    everything = L.grown(store, "raw_loans", loans)
+    assert everything.count() == loans.count() + 5
+    assert everything.select("loan_id").distinct().count() == loans.count() + 5
+    assert store.read_all(L.LOANS.rejects).count() == 14
