@@ -1,149 +1,214 @@
 """Fuzzy removal of lines that repeat across a corpus.
 
 A line is the set of its character shingles, one from every character on.
-Bands of MinHash values bring similar lines together, exact Jaccard similarity
-decides which are linked, and of each component of linked lines the first stays.
+MinHash values bring similar lines together, exact Jaccard similarity decides
+which are linked, and of each component of linked lines the first stays. NumPy
+hashes the shingles; joins, groups and components are Spark's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.llm.components import connected_components
+from loanbook.llm.shipping import ship_library
 from loanbook.llm.stored import stored
 
 SHINGLE_CHARS = 10
-SIGNATURE = 5  # two equal values of five: 99 % of pairs of similarity 0.8 meet in a band
-VALUES = [f"value_{i}" for i in range(SIGNATURE)]
+# Two lines of similarity 0.8 have all values of one band in common in 99.3 % of cases, two of similarity 0.1 in 0.7 %.
+BANDS, VALUES = 7, 3
+SMALL_BAND = 64  # up to so many lines are compared with each other; more meet through their rarest shingles
+BLANKS = " \t\r\f\v"
+SLICE_ROWS = 64
+LAST = np.uint64(2**64 - 1)
+FACTORS = np.random.default_rng(20).integers(0, 2**64, 4 + BANDS * VALUES, dtype=np.uint64) | np.uint64(1)  # odd, so no bit is lost
 
 
-def plain(line: str | Column) -> Column:
+def plain(line: str) -> str:
     """A line as it is compared: in lower case, without outer white space."""
-    return F.trim(F.lower(line), F.lit(" \t\r\f\v"))
+    return line.lower().strip(BLANKS)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def window_hashes(text: str) -> np.ndarray:
+    """Hash of the ``SHINGLE_CHARS`` characters from every character on; a last character has none if fewer follow."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    one = (codes + FACTORS[0]) * FACTORS[1]
+    one ^= one >> np.uint64(29)
+    two = one[:-1] * FACTORS[2] + one[1:]
+    four = two[:-2] * FACTORS[3] + two[2:]
+    eight = four[:-4] * FACTORS[2] + four[4:]
+    ten = eight[:-2] * FACTORS[3] + two[8:]
+    ten ^= ten >> np.uint64(32)
+    ten *= FACTORS[1]
+    return ten ^ (ten >> np.uint64(29))
 
 
-def windows(line: str) -> Column:
-    """Hash of the ``SHINGLE_CHARS`` characters from every character on; of the whole line if it has fewer.
+def band_keys(lines: Sequence[str]) -> np.ndarray:
+    """A row of ``BANDS`` keys for each line, which has ``SHINGLE_CHARS`` characters at least.
 
-    Characters are UTF-16 units: of one width, so that each is reached without reading those before it.
+    A key stands for the line's least shingles in ``VALUES`` different orders.
     """
-    width = 2 * SHINGLE_CHARS
-    return once(F.encode(line, "UTF-16BE"), lambda units: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.octet_length(units) - width + 1, F.lit(1)), F.lit(2)),
-        lambda start: F.xxhash64(F.substring(units, start, F.lit(width)))))
+    ends = np.cumsum([len(line) for line in lines])
+    hashes = np.append(window_hashes("".join(lines)), np.zeros(SHINGLE_CHARS - 1, dtype=np.uint64))
+    across = (ends[:, None] - np.arange(1, SHINGLE_CHARS)).ravel()  # windows that reach into the next line
+    starts, keys = np.append(0, ends[:-1]), np.empty((len(lines), BANDS), dtype=np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(lines), band, dtype=np.uint64)
+        for factor in FACTORS[4 + band * VALUES:4 + (band + 1) * VALUES]:
+            ranks = (hashes ^ factor) * factor
+            ranks[across] = LAST
+            key = (key ^ np.minimum.reduceat(ranks, starts)) * FACTORS[1]
+            key ^= key >> np.uint64(31)
+        keys[:, band] = key
+    return keys.view(np.int64)
+
+
+def shingles(line: str) -> np.ndarray:
+    """Sorted different hashes of a line's windows."""
+    return np.unique(window_hashes(line))
+
+
+def similarity_of(left: np.ndarray, right: np.ndarray) -> float:
+    """Jaccard similarity of two sets of shingles."""
+    both = np.concatenate((left, right))
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
 
 
-def shingles(line: str) -> Column:
-    """Sorted different hashes of a line's ``windows``."""
-    return F.sort_array(F.array_distinct(windows(line)))
+def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: T.StructType) -> DataFrame:
+    """What ``compute`` makes of a few rows at a time."""
+    ship_library(rows.sparkSession)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                yield pa.RecordBatch.from_pydict(compute(batch.slice(start, SLICE_ROWS)))
 
-def least_shingles(line: str) -> Column:
-    """The first ``SIGNATURE`` of a line's ``shingles``, without sorting them all.
+    return rows.mapInArrow(run, schema)
 
-    About eight times as many hashes lie under a bound that falls with their
-    number; in the rare case that these are too few, all are sorted.
-    """
-    def low(hashes: Column) -> Column:
-        bound = (F.lit(-9.2e18) + F.lit(1.84e19 * 8 * SIGNATURE) / F.size(hashes)).cast("long")
-        return F.array_distinct(once(bound, lambda most: F.filter(hashes, lambda x: x < most)))
 
-    def least(hashes: Column) -> Column:
-        few = F.when(F.size(hashes) > 16 * SIGNATURE, low(hashes))
-        return once(few, lambda found: F.when(F.size(found) >= SIGNATURE, found).otherwise(F.array_distinct(hashes)))
+def signed_lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, ``line_no``, a hash that names the line's ``content``, and, from ``min_chars`` characters on, its text and ``bands``."""
+    source = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    least = max(min_chars, SHINGLE_CHARS)
+
+    def sign(batch: pa.RecordBatch) -> dict:
+        split = [[plain(line) for line in text.split("\n")] for text in batch.column(1).to_pylist()]
+        lines = [line for doc in split for line in doc]
+        content = [xxhash.xxh64_intdigest(line.encode(errors="surrogatepass"), seed=42) for line in lines]
+        long = np.array([len(line) >= least for line in lines])
+        bands = band_keys([line for line in lines if len(line) >= least]).ravel() if long.any() else np.zeros(0, dtype=np.int64)
+        offsets = pa.array(np.append(0, np.cumsum(long * BANDS)).astype(np.int32))
+        sizes = [len(doc) for doc in split]
+        return {"doc": batch.column(0).take(pa.array(np.repeat(np.arange(len(split)), sizes))),
+                "line_no": pa.array(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])),
+                "content": pa.array(np.array(content, dtype=np.uint64).view(np.int64)),
+                "line": pa.array([line if len(line) >= least else None for line in lines], pa.string()),
+                "bands": pa.ListArray.from_arrays(offsets, pa.array(bands))}
+
+    return map_slices(source, sign, T.StructType([source.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("content", T.LongType()),
+                                                  T.StructField("line", T.StringType()), T.StructField("bands", T.ArrayType(T.LongType()))]))
+
+
+def shared_bands(distinct: DataFrame) -> DataFrame:
+    """``content``, ``band`` and the band's ``first`` content, for bands of several contents.
+
+    Which content is first differs from band to band, so that bands link more of each other's contents.
+    """
+    keys = distinct.select("content", F.explode("bands").alias("band"))
+    place = F.col("content").bitwiseXOR(F.col("band"))
+    several = keys.groupBy("band").agg(F.min(place).alias("first"), F.count("*").alias("contents")).where("contents > 1")
+    return keys.join(several, "band").select("content", "band", F.col("first").bitwiseXOR(F.col("band")).alias("first"), "contents")
 
-    return F.slice(F.sort_array(once(windows(line), least)), 1, SIGNATURE)
 
+def pairs_of(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Different pairs ``a`` < ``b``."""
+    return rows.where(F.col(left) != F.col(right)).select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
 
-def signed_lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, ``line_no``, a hash that names the line's ``content``, and its MinHash signature: its least shingles.
 
-    A line of fewer different shingles than the signature has nulls at the end,
-    one of fewer than ``min_chars`` characters has nulls alone.
-    """
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    least = F.when(F.length("line") >= min_chars, least_shingles("line"))
-    signed = lines.withColumn("line", plain("line")).select("doc", "line_no", F.xxhash64("line").alias("content"), least.alias("least"))
-    return signed.select("doc", "line_no", "content", *[F.get("least", F.lit(i)).alias(name) for i, name in enumerate(VALUES)])
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose lines are similar."""
+    sides = [texts.select(F.col("content").alias(side), F.col("line").alias(f"{side}_line")) for side in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_line", "b_line")
 
+    def compare(batch: pa.RecordBatch) -> dict:
+        sets, alike = {}, []
+        for a, b, *lines in zip(*(column.to_pylist() for column in batch.columns)):
+            for content, line in zip((a, b), lines):
+                if content not in sets:
+                    sets[content] = shingles(line)
+            alike.append(similarity_of(sets[a], sets[b]) >= similarity)
+        return {name: batch.column(i).filter(pa.array(alike)) for i, name in enumerate("ab")}
 
-def bands(distinct: DataFrame) -> DataFrame:
-    """``content`` and ``band`` for each of its bands, which are any two values of its signature."""
-    return distinct.select("content", F.explode(F.array(*[F.xxhash64(*two) for two in combinations(VALUES, 2)])).alias("band"))
+    return map_slices(both, compare, pairs.schema)
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of contents that share a band: each with the band's first and last.
+def unsettled(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """``content``, ``component``, ``band`` and its ``contents`` for bands of three or more that ``groups`` leaves in several components.
 
-    The order differs from band to band. In most bands these pairs link all
-    contents, however many; ``pairs_across`` finds what is left in the others.
+    In a band of two, both have been compared.
     """
-    keys = bands(distinct)
-    place = F.col("content").bitwiseXOR(F.col("band"))
-    ends = keys.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    other = F.explode(F.array("first", "last")).alias("other")
-    pairs = keys.join(ends, "band").select("content", "band", other).select("content", F.col("other").bitwiseXOR(F.col("band")).alias("other"))
-    return pairs.where("content <> other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
+    keys = (bands.where("contents > 2").join(groups, F.col("content") == F.col("node"), "left")
+            .select("content", F.coalesce("component", "content").alias("component"), "band", "contents"))
+    several = keys.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    return keys.join(several.select("band"), "band").select(*keys.columns)
 
 
-def unsettled(distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """``content`` and ``component`` of all contents in bands of four or more that ``groups`` leaves in several components.
+def pairs_within(small: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components in the same band, for bands of ``SMALL_BAND`` contents at most."""
+    left, right = (small.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component")]) for side in "ab")
+    return pairs_of(left.join(right, "band").where("a_content < b_content and a_component <> b_component"), "a_content", "b_content")
 
-    In smaller bands the first and the last have met all others.
-    """
-    keys = (bands(distinct).join(groups, F.col("content") == F.col("node"), "left")
-            .select("content", "band", F.coalesce("component", "content").alias("component")))
-    several = keys.groupBy("band").agg(F.count("*").alias("contents"), F.min("component").alias("least"), F.max("component").alias("most"))
-    return keys.join(several.where("contents > 3 and least <> most").select("band"), "band").select("content", "component").distinct()
 
+def exploded_shingles(texts: DataFrame) -> DataFrame:
+    """``content``, ``component``, ``size`` and ``shingle`` for each different shingle of every line."""
+    def explode(batch: pa.RecordBatch) -> dict:
+        sets = [shingles(line) for line in batch.column(2).to_pylist()]
+        sizes = [len(found) for found in sets]
+        rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
+        return {"content": batch.column(0).take(rows), "component": batch.column(1).take(rows),
+                "size": pa.array(np.repeat(np.array(sizes, dtype=np.int32), sizes)), "shingle": pa.array(np.concatenate(sets).view(np.int64))}
 
-def sizes_allow(left: Column, right: Column, similarity: float) -> Column:
-    """Whether sets of these sizes can be similar at all."""
-    return F.least(left, right) >= F.greatest(left, right) * similarity - 1e-6
+    fields = [("content", T.LongType()), ("component", T.LongType()), ("size", T.IntegerType()), ("shingle", T.LongType())]
+    return map_slices(texts.select("content", "component", "line"), explode, T.StructType([T.StructField(*field) for field in fields]))
 
 
 def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component``, ``shingles`` and their ``size``.
-
-    If two sets are similar, they share one of the rarest shingles of each: of
-    n shingles, all but ``similarity`` times n, and one more. So no similar
-    pair is missed, and shingles that very many lines share bring none together.
+    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component`` and ``line``.
+
+    Each set's shingles are ranked, those that the fewest lines share first. Of
+    two similar sets, the first shingle that both have leaves enough others
+    behind it in each; so it is among the first of the smaller set, and a little
+    later at most in the larger one. Lines that share a long common part but are
+    not similar fill these first places with shingles of their own, and never
+    meet. Only lines of different components are paired.
     """
-    each = members.select("content", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
-    ranked = each.join(shared, "shingle").groupBy("content").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
-    ranked = ranked.join(members.select("content", "component", "size"), "content")
-    length = F.size("ranked") - F.ceil(F.col("size") * similarity - 1e-6) + 1  # those of one line alone come first and are left out
-    rarest = F.slice("ranked.shingle", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
-    keys = stored(ranked.select("content", "component", "size", F.explode(rarest).alias("shingle")), "rare-shingles")
-    left, right = (keys.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size")]) for side in "ab")
-    able = sizes_allow(F.col("a_size"), F.col("b_size"), similarity)
-    return (left.join(right, "shingle").where((F.col("a_content") < F.col("b_content")) & (F.col("a_component") != F.col("b_component")) & able)
-            .select(F.col("a_content").alias("a"), F.col("b_content").alias("b")).distinct())
-
-
-def similarity_of(left: str, right: str) -> Column:
-    """Jaccard similarity of two sets of shingles."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets of shingles are similar."""
-    sizes = [sets.select(F.col("content").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab"]
-    able = pairs.join(sizes[0], "a").join(sizes[1], "b").where(sizes_allow(F.col("a_size"), F.col("b_size"), similarity))
-    both = (able.select("a", "b").join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
-    return both.where(similarity_of("left", "right") >= similarity).select("a", "b")
+    each = stored(exploded_shingles(members), "shingles")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("lines"), F.min("component").alias("least"), F.max("component").alias("most"))
+    lists = each.join(shared, "shingle").groupBy("content", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "shingle", (F.col("least") != F.col("most")).alias("across")))).alias("ranked"))
+    placed = lists.select("content", "component", "size", F.posexplode("ranked").alias("place", "found")).where("found.across")
+    # With equal sizes n, 2 s / (1 + s) times n shingles are shared; with the least fitting size, s times n.
+    of_smaller, of_larger = 2 * similarity / (1 + similarity), similarity
+    left_behind = F.col("size") - F.col("place")
+    first = stored(placed.where(left_behind >= F.col("size") * of_larger - 1e-6).select(
+        "content", "component", "size", "found.shingle", left_behind.alias("behind")), "first-shingles")
+    smaller, larger = (first.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size", "behind")]) for side in "ab")
+    smaller = smaller.where(F.col("a_behind") >= F.col("a_size") * of_smaller - 1e-6)
+    # Components that meet in a shingle are paired before their lines, so that a large component isn't compared with itself.
+    components = smaller.select("shingle", "a_component").distinct().join(larger.select("shingle", "b_component").distinct(), "shingle").where("a_component <> b_component")
+    met = smaller.join(components, ["shingle", "a_component"]).join(larger, ["shingle", "b_component"])
+    needed = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
+    able = (F.col("a_size") <= F.col("b_size")) & (F.least("a_behind", "b_behind") >= needed)
+    return pairs_of(met.where(able), "a_content", "b_content")
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,20 +222,18 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, i
     texts have no row. Rows that share an id count as one document.
     """
     lines = stored(signed_lines(docs, min_chars, id_col, text_col), "lines")
-    distinct = lines.where(F.col(VALUES[0]).isNotNull()).groupBy("content").agg(*[F.min(name).alias(name) for name in VALUES])  # equal within a content
-    pairs = stored(candidate_pairs(distinct), "line-pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wanted = lines.join(paired, "content").groupBy("content").agg(F.min(F.struct("doc", "line_no")).alias("first"))
-    wanted = wanted.groupBy("first.doc").agg(F.collect_list(F.struct("first.line_no", "content")).alias("_wanted"))
-    source = docs.select(F.col(id_col).alias("_doc"), F.split(text_col, "\n").alias("_lines"))
-    found = (source.join(wanted, F.col("_doc").eqNullSafe(F.col("doc"))).select("_lines", F.inline("_wanted"))
-             .select("content", plain(F.get("_lines", "line_no")).alias("line")).where(F.xxhash64("line") == F.col("content")))
-    sets = found.dropDuplicates(["content"]).select("content", once(shingles("line"), lambda s: F.struct(s.alias("shingles"), F.size(s).alias("size"))).alias("set"))
-    sets = stored(sets.select("content", "set.*"), "line-shingles")
-    groups = connected_components(similar_pairs(pairs, sets, similarity))
-    members = stored(unsettled(distinct, groups).join(sets, "content"), "unsettled-lines")
-    across = similar_pairs(pairs_across(members, similarity), sets, similarity)
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
+    distinct = lines.where("line is not null").select("content", "bands").dropDuplicates(["content"])
+    bands = stored(shared_bands(distinct), "line-bands")
+    texts = stored(lines.select("content", "line").join(bands.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]), "line-texts")
+    groups = connected_components(similar_pairs(pairs_of(bands, "content", "first"), texts, similarity))
+    open_bands = stored(unsettled(bands, groups), "unsettled-bands")
+    if not open_bands.isEmpty():
+        large = stored(open_bands.where(F.col("contents") > SMALL_BAND).select("content", "component").distinct(), "lines-of-large-bands")
+        pairs = pairs_within(open_bands.where(F.col("contents") <= SMALL_BAND))
+        if not large.isEmpty():
+            pairs = pairs.union(pairs_across(large.join(texts, "content"), similarity)).distinct()
+        across = similar_pairs(stored(pairs, "open-pairs"), texts, similarity)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
     named = (lines.select("doc", "line_no", "content").join(groups, F.col("content") == F.col("node"), "left")
              .select("doc", "line_no", F.coalesce("component", "content").alias("component_id")))
     first = named.groupBy("component_id").agg(F.min(F.struct("doc", "line_no")).alias("first"))

@@ -79,22 +79,65 @@ def test_similar_lines_form_groups_and_the_first_stays(spark):
 
 
 def shingles_by_hand(line):
-    units = line.encode("utf-16-be")
-    width = 2 * lines.SHINGLE_CHARS
-    return {units[i:i + width] for i in range(0, max(1, len(units) - width + 1), 2)}
-
-
-def test_line_similarity_is_the_jaccard_of_character_shingles(spark):
-    rows = [("the same line here", "the same line here"), ("a b a b a b a b a b a b a b", "a b a b a b a b"),
-            ("one two three four five six", "one two three four five sax"), ("é😀 x\u2028y z", "é😀 x y z"), ("abc", "xyz"), ("", "abc"),
-            ("ab" * 300, "ab" * 200 + "c"), ("".join(map(chr, range(200, 900))), "".join(map(chr, range(230, 950))))]
-    sets = spark.createDataFrame(rows, "l string, r string").select("l", "r", lines.shingles("l").alias("x"), lines.shingles("r").alias("y"),
-                                                              lines.least_shingles("l").alias("least"))
-    for row in sets.select("*", lines.similarity_of("x", "y").alias("similarity")).collect():
-        left, right = shingles_by_hand(row["l"]), shingles_by_hand(row["r"])
-        assert len(row["x"]) == len(left)
-        assert row["least"] == sorted(row["x"])[:lines.SIGNATURE]
-        assert row["similarity"] == pytest.approx(len(left & right) / len(left | right))
+    return {line[i:i + lines.SHINGLE_CHARS] for i in range(len(line) - lines.SHINGLE_CHARS + 1)}
+
+
+def jaccard_by_hand(left, right):
+    left, right = shingles_by_hand(left), shingles_by_hand(right)
+    return len(left & right) / len(left | right)
+
+
+def test_line_similarity_is_the_jaccard_of_character_shingles():
+    for left, right in [("the same line here", "the same line here"), ("a b a b a b a b a b a b a b", "a b a b a b a b"),
+                        ("one two three four five six", "one two three four five sax"), ("é😀 x\u2028y z and so on", "é😀 x y z and so on"),
+                        ("ab" * 300, "ab" * 200 + "c"), ("".join(map(chr, range(200, 900))), "".join(map(chr, range(230, 950))))]:
+        assert lines.similarity_of(lines.shingles(left), lines.shingles(right)) == pytest.approx(jaccard_by_hand(left, right))
+
+
+def test_bands_depend_on_the_line_alone():
+    texts = ["a line of some length that is compared", "x" * 40, "the last line, which ends the text here"]
+    together = lines.band_keys(texts)
+    assert together.shape == (3, lines.BANDS) and len(set(together.ravel().tolist())) == 3 * lines.BANDS
+    assert all((lines.band_keys([text]) == keys).all() for text, keys in zip(texts, together))
+
+
+def made_up_edits(seed: int, groups: int, copies: int):
+    """Lines of made-up words; each group's are copies of one, with one to four of its 40 words changed."""
+    chance = random.Random(seed)
+    word = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(2, 9)))
+    texts = []
+    for _ in range(groups):
+        base = [word() for _ in range(40)]
+        for _ in range(copies):
+            edited = list(base)
+            for at in chance.sample(range(40), chance.randint(1, 4)):
+                edited[at] = word()
+            texts.append(" ".join(edited))
+    return texts
+
+
+@pytest.mark.parametrize("small_band", [64, 2])
+def test_line_groups_match_comparing_all_pairs(spark, monkeypatch, small_band):
+    monkeypatch.setattr(lines, "SMALL_BAND", small_band)  # 2: all larger bands go through their rarest shingles
+    texts = made_up_edits(3, 60, 20)
+    links = [(i, j) for i in range(len(texts)) for j in range(i + 1, min(i + 20, len(texts))) if jaccard_by_hand(texts[i], texts[j]) >= 0.8]
+    expected = groups_by_hand(range(len(texts)), links)
+    found = {r["doc_id"]: r["component_id"] for r in lines.line_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    apart = sum(found[i] != found[j] for i, j in links)
+    assert apart <= 0.01 * len(links) and len(links) > 1000
+    assert all(expected[i] == expected[j] for i in found for j in range(i + 1, min(i + 20, len(texts))) if found[i] == found[j])
+
+
+def test_lines_with_a_long_common_part_are_not_all_paired(spark):
+    # Made-up log lines: similar by 0.7 or so through what they share, but not by 0.8; two are near copies.
+    chance = random.Random(9)
+    word = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    common = " ".join(word() for _ in range(50))
+    texts = [f"{common} {word()} {word()} {word()} {word()} {word()} {word()} {word()} {word()}" for _ in range(2000)]
+    texts.append(texts[0][:-1])
+    assert 0.7 < jaccard_by_hand(texts[0], texts[1]) < 0.8
+    members = spark.createDataFrame([(i, i, text) for i, text in enumerate(texts)], "content long, component long, line string")
+    assert [tuple(r) for r in lines.pairs_across(members, 0.8).collect()] == [(0, 2000)]
 
 
 def test_short_lines_and_lines_without_spaces_are_grouped(spark):
