@@ -203,12 +203,9 @@ def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
         "content", "component", "size", "found.shingle", left_behind.alias("behind")), "first-shingles")
     smaller, larger = (first.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size", "behind")]) for side in "ab")
     smaller = smaller.where(F.col("a_behind") >= F.col("a_size") * of_smaller - 1e-6)
-    # Components that meet in a shingle are paired before their lines, so that a large component isn't compared with itself.
-    components = smaller.select("shingle", "a_component").distinct().join(larger.select("shingle", "b_component").distinct(), "shingle").where("a_component <> b_component")
-    met = smaller.join(components, ["shingle", "a_component"]).join(larger, ["shingle", "b_component"])
     needed = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
-    able = (F.col("a_size") <= F.col("b_size")) & (F.least("a_behind", "b_behind") >= needed)
-    return pairs_of(met.where(able), "a_content", "b_content")
+    able = (F.col("a_size") <= F.col("b_size")) & (F.least("a_behind", "b_behind") >= needed) & (F.col("a_component") != F.col("b_component"))
+    return pairs_of(smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & able), "a_content", "b_content")
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
