@@ -1,4 +1,4 @@
--- uses: stg_loans, fct_loan_originations, upd_stg=stg_loans(raw_loans->loan_updates), upd_fct=fct_loan_originations(stg_loans->upd_stg)
+-- uses: stg_loans, fct_loan_originations, upd_fct=fct_loan_originations(stg_loans->stg_loan_updates)
 -- Log of loan_updates replayed as daily incremental runs: per load day, rows, keys applied, inserted and replaced.
 WITH days AS (
     SELECT CAST(loaded_at AS DATE) AS batch_date, count(*)::BIGINT AS source_rows

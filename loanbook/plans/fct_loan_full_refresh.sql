@@ -1,3 +1,3 @@
--- uses: loans_with_updates, stg_all=stg_loans(raw_loans->loans_with_updates), fct_all=fct_loan_originations(stg_loans->stg_all)
+-- uses: fct_all=fct_loan_originations(stg_loans->stg_loans_with_updates)
 -- Loan fact rebuilt over every loan row ever loaded, without merging.
 SELECT * FROM fct_all

@@ -1,4 +1,4 @@
--- uses: stg_loans, fct_loan_originations, upd_stg=stg_loans(raw_loans->loan_updates), upd_fct=fct_loan_originations(stg_loans->upd_stg)
+-- uses: stg_loans, fct_loan_originations, upd_fct=fct_loan_originations(stg_loans->stg_loan_updates)
 -- Loan fact over raw loans, merged by loan_id with the update rows loaded after its newest load.
 WITH counted AS (
     SELECT * FROM upd_fct

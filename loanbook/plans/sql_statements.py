@@ -1,8 +1,8 @@
 """Plain-SQL statements of what each table and report computes.
 
 Each ``<name>.sql`` file beside this module states one table or report as a
-single SELECT over the raw tables (registered as views under their own
-names). They serve as an independent statement of the rules for testing the
+single SELECT over the raw tables and staged loans and customers (registered as
+views under their own names). They serve as an independent statement of the rules for testing the
 DataFrame plans on another engine.
 
 A first-line comment ``-- uses: a, b, c=d(x->y; u->v)`` names the tables the

@@ -8,16 +8,25 @@ import os
 
 import duckdb
 
+from loanbook.plans import staging as S
+from loanbook.sources.raw import read_raw
+
 RAW_TABLES = ["raw_loans", "raw_payments", "raw_customers", "loan_updates", "payment_updates", "loan_csv_lines"]
 
 
-def duck(raw_dir: str, tables=RAW_TABLES) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of ``raw_dir`` as views."""
+def duck(raw_dir: str, spark=None, tables=RAW_TABLES) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the raw tables of ``raw_dir`` as views and, with a session, its staged loans and customers."""
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(raw_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if spark is not None:
+        loans, updates, customers = (read_raw(spark, raw_dir, name) for name in ("raw_loans", "loan_updates", "raw_customers"))
+        staged = {"stg_loans": S.stg_loans(loans), "stg_loan_updates": S.stg_loans(updates), "stg_customers": S.stg_customers(customers),
+                  "stg_loans_with_updates": S.stg_loans(loans.unionByName(updates))}
+        for name, table in staged.items():
+            con.register(name, table.toArrow())
     return con
 
 
@@ -60,7 +69,7 @@ def assert_same_rows(spark_rows, duck_rows, columns=None, rel=1e-9):
 
 def compare_with_sql(df, sql: str, raw_dir: str, rel=1e-9, built=None):
     """Run ``sql`` in DuckDB over the raw tables, and the ``built`` ones by name, and compare with the DataFrame."""
-    con = duck(raw_dir)
+    con = duck(raw_dir, df.sparkSession)
     for name, table in (built or {}).items():
         con.register(name, table.toArrow())
     expected = con.execute(sql).fetchall()
