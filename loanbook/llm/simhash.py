@@ -25,6 +25,7 @@ from loanbook.llm.stored import stored
 
 QUARTERS, QUARTER_BITS = 4, 16
 TILE_ROWS = 1024
+LANE_BLOCKS = 16
 
 
 def fingerprint(text: str | None, words_in_shingle: int = 3) -> int:
@@ -63,6 +64,10 @@ def tile_of(fingerprint: Column) -> Column:
     return total.cast("int")
 
 
+def lane_of(block: str) -> Column:
+    return F.floor(F.col(block) / LANE_BLOCKS)
+
+
 def tile_steps(radius: int) -> list[tuple[int, ...]]:
     """Differences of bit counts that add up to the radius at most; of each and its reverse only one."""
     steps = product(range(-radius, radius + 1), repeat=QUARTERS)
@@ -92,17 +97,20 @@ def pairs_within(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[t
         yield part[i], right[j]
 
 
-def linked_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
+def linked_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Pairs ``a``, ``b`` of different fingerprints within ``radius`` bits, from a stored table of distinct ones."""
     placed = distinct.withColumn("tile", tile_of(F.col("fingerprint")))
-    sizes = placed.groupBy("tile").agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))  # 17 ** 4 rows at most
+    sizes = placed.groupBy("tile").agg(F.ceil(F.count("*") / F.lit(tile_rows)).alias("blocks"))  # 17 ** 4 rows at most
     blocks = (placed.join(sizes, "tile").withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
               .groupBy("tile", "block").agg(F.collect_list("fingerprint").alias("members")))
     blocks = stored(blocks, "tiles")
-    left = blocks.select(F.explode(neighbours(F.col("tile"), radius)).alias("other"), "tile", "block",
-                         F.col("members").alias("left"))
-    right = blocks.select(F.col("tile").alias("other"), F.col("block").alias("other_block"), F.col("members").alias("right"))
-    pairs = left.join(right, "other").where("tile <> other or block <= other_block").select("left", "right")
+    # A full tile's blocks are dealt over lanes, so that no task compares them all.
+    lanes = blocks.groupBy(F.col("tile").alias("other")).agg(F.max(lane_of("block")).alias("last"))  # 17 ** 4 rows at most
+    left = (blocks.select(F.explode(neighbours(F.col("tile"), radius)).alias("other"), "tile", "block", F.col("members").alias("left"))
+            .join(F.broadcast(lanes), "other").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), "last"))))
+    right = blocks.select(F.col("tile").alias("other"), lane_of("block").alias("lane"), F.col("block").alias("other_block"),
+                          F.col("members").alias("right"))
+    pairs = left.join(right, ["other", "lane"]).where("tile <> other or block <= other_block").select("left", "right")
     ship_library(distinct.sparkSession)
 
     def compare(batches):

@@ -60,6 +60,16 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert len(set(expected.values())) < len(ids) - 5
 
 
+def test_links_of_a_full_tile_dealt_over_lanes(spark):
+    chance = random.Random(11)
+    same_tile = [sum(1 << 16 * q + b for q in range(4) for b in chance.sample(range(16), 2)) for _ in range(150)]
+    prints = sorted({p ^ flip for p in same_tile for flip in (0, 1 << chance.randrange(63))} - {0})
+    prints = [p for p in prints if p < 1 << 63]
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    found = simhash.linked_fingerprints(table, 2, tile_rows=4).collect()
+    assert {tuple(sorted(r)) for r in found} == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
+
+
 def test_similar_lines_form_groups_and_the_first_stays(spark):
     line = "the committee met on tuesday to talk about the new bridge across the river and its likely cost to the town"
     edited = f"{line.upper()}s"
