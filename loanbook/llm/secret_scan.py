@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.stored import stored
 
 MOST_ALTERNATIVES = 64
+BLOCK_PARTS = 1000
 
 
 @dataclass(frozen=True)
@@ -94,22 +95,43 @@ def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) ->
             .where("held = needed").groupBy("doc").agg(F.collect_set("kind").alias("kinds")))
 
 
-def spans(rule: SecretRule, text: str) -> Column:
+def key_trigrams(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) -> list[str]:
+    """The rarest trigram of every set; a text without any of them meets no trigram query."""
+    documents = {r["trigram"]: r["count"] for r in postings.groupBy("trigram").count().collect()}  # a row per trigram asked for
+    return sorted({min(sorted(needed), key=lambda t: documents.get(t, 0)) for sets in queries.values() for needed in sets})
+
+
+def no_spans() -> Column:
+    return F.array().cast("array<struct<kind:string,start:int,end:int>>")
+
+
+def spans(rule: SecretRule, text: Column) -> Column:
     """Kind, start and end (code points, end exclusive) of all matches of a rule, from the text between them."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     secrets = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), matches.alias("match"), secrets.alias("secret"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
 
-    def add(so_far, part):
+    def span(begin: Column, end: Column) -> Column:
+        return F.struct(F.lit(rule.kind).alias("kind"), begin.alias("start"), end.alias("end"))
+
+    def add(so_far: Column, part: Column) -> Column:
         begin = so_far["at"] + F.length(part["before"])
         end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(F.lit(rule.kind).alias("kind"), begin.alias("start"), end.alias("end"))
-        found = F.when(F.length(part["secret"]) >= rule.least, F.array_append(so_far["found"], span)).otherwise(so_far["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        found = F.when(F.length(part["secret"]) >= rule.least, F.array_append(so_far["found"], span(begin, end)))
+        return F.struct(end.alias("at"), F.coalesce(found, so_far["found"]).alias("found"))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: span(so_far["at"] + s["start"], so_far["at"] + s["end"]))
+        return F.struct((so_far["at"] + block["at"]).alias("at"), F.concat(so_far["found"], moved).alias("found"))
+
+    # Appending copies a list, so the spans of a text with very many are gathered in blocks.
+    def blocks(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_PARTS))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(parts, first, BLOCK_PARTS), start, add))
 
-    return F.aggregate(parts, start, add)["found"]
+    return F.aggregate(F.flatten(F.transform(F.array(parts), blocks)), start, add_block)["found"]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MORE_RULES, id_col: str = "doc_id",
@@ -117,22 +139,26 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MOR
     """``id_col`` and ``spans`` of every document: kind, start and end, ordered by start and then by rule.
 
     Null and empty texts have no spans. Repeated rows stay, and rows that
-    share an id are each read for the rules that any of them may match.
+    share an id are each read for the rules that any of them may match. Only
+    texts with one of the index's key trigrams travel to their candidate list;
+    rules that read every text do so where it is read.
     """
     queries = {rule.kind: required_trigrams(rule.pattern) for rule in rules}
     indexed = {kind: sets for kind, sets in queries.items() if sets}
-    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    scanned = [F.when(text.rlike(rule.pattern), spans(rule, text)).otherwise(no_spans()) for rule in rules if rule.kind not in indexed]
+    found = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), F.concat(no_spans(), *scanned).alias("_found"))
     if indexed:
         trigrams = sorted(set().union(*(s for sets in indexed.values() for s in sets)))
         postings = stored(trigram_index(docs, trigrams, id_col, text_col), "trigram-index")
-        texts = texts.join(candidates(postings, indexed), F.col("_id").eqNullSafe(F.col("doc")), "left")
-    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    found = []
-    for rule in rules:
-        may_match = F.array_contains("kinds", rule.kind) if rule.kind in indexed else F.col("_text").rlike(rule.pattern)
-        found.append(F.when(may_match, spans(rule, "_text")).otherwise(none))
+        has_key = F.exists(F.array(*map(F.lit, key_trigrams(postings, indexed))), lambda t: F.contains(F.lower("_text"), t))
+        found = (found.withColumn("_text", F.when(has_key, F.col("_text")))
+                 .join(candidates(postings, indexed), F.col("_id").eqNullSafe(F.col("doc")), "left"))
+        verified = [F.when(F.array_contains("kinds", rule.kind) & F.col("_text").isNotNull(), spans(rule, F.col("_text"))).otherwise(no_spans())
+                    for rule in rules if rule.kind in indexed]
+        found = found.withColumn("_found", F.concat("_found", *verified))
     place = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (rule.kind, i)])
-    ordered = F.array_sort(F.transform(F.concat(*found), lambda s: F.struct(
+    ordered = F.array_sort(F.transform("_found", lambda s: F.struct(
         s["start"].alias("start"), place[s["kind"]].alias("place"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return texts.select(F.col("_id").alias(id_col), F.transform(ordered, lambda s: F.struct(
+    return found.select(F.col("_id").alias(id_col), F.transform(ordered, lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
