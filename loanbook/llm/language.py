@@ -159,18 +159,19 @@ def fit_pieces(pieces: Pieces, words: Counter, rounds: int = 4) -> np.ndarray:
 def train_languages(labelled: DataFrame, pieces: list[str], texts_per_language: int = 400) -> LanguageModel:
     """A model from rows of ``text`` and ``lang``.
 
-    About ``texts_per_language`` texts of each language are learnt from, chosen
-    by a hash of the text; rows with a null in either column are left out.
-    Without any row every text is ``und``.
+    About ``texts_per_language`` different texts of each language are learnt
+    from, chosen by a hash of the text; copies count once, rows with a null in
+    either column are left out. Without any row every text is ``und``.
     """
     usable = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    different = usable.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     index = Pieces(pieces)
     if not languages:
         return LanguageModel([], index, np.zeros((index.size + 1, 0)))
     limit = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(1e6 * min(1, texts_per_language / sizes[lang])))])
-    sample = stored(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit[F.col("lang")]), "language-sample")
+    sample = stored(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit[F.col("lang")]).distinct(), "language-sample")
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,32})"), F.lit(1))
     counts = sample.select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").count().collect()  # of the sample
     words: dict[str, Counter] = {lang: Counter() for lang in languages}

@@ -102,14 +102,15 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labe
 def train_toxicity(labelled: DataFrame, max_texts: int = 20_000, features: int = 4096) -> ToxicityModel:
     """A model from rows of ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``max_texts`` rows are learnt from, chosen by a hash of the
-    text; rows with a null in either column are left out. Without rows of both
-    classes every text scores 0.5.
+    At most about ``max_texts`` different texts are learnt from, chosen by a
+    hash of the text; copies count once, rows with a null in either column are
+    left out. Without rows of both classes every text scores 0.5.
     """
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    share = min(1.0, max_texts / max(usable.count(), 1))
-    chosen = stored(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)), "toxicity-sample")
+    texts = usable.select(F.xxhash64("text").alias("text")).distinct().count()
+    share = min(1.0, max_texts / max(texts, 1))
+    chosen = stored(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct(), "toxicity-sample")
     texts, held = class_counts(chosen)
     if not texts.all():
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)

@@ -127,6 +127,13 @@ def test_toxicity_without_labels_is_even(spark):
     assert {(r["score"], r["predicted"]) for r in toxicity.score_toxicity(docs, model).collect()} == {(0.5, 0)}
 
 
+def test_copies_of_a_labelled_text_count_once(spark):
+    labelled = [(f"{word} words number {i}", toxic) for i in range(20) for word, toxic in (("kind", 0), ("nasty", 1))]
+    once, often = (toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+                   for rows in (labelled, labelled + labelled[:1] * 500))
+    assert np.allclose(once.score("nasty words"), often.score("nasty words")) and once.score("nasty words") > 0.5
+
+
 def distance_by_hand(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
@@ -176,6 +183,13 @@ def test_secrets_match_a_plain_scan(spark):
         assert [tuple(s) for s in found[i]["spans"] if s["kind"] in kinds] == secrets_by_hand(text or ""), text
 
 
+def test_secrets_of_a_text_with_thousands(spark):
+    # All credentials here are made up for the test.
+    text = " ü ".join(["0a" * 12, "token=abcdefgh", "0a" * 11] * 2500)
+    found = secret_scan.find_secrets(documents(spark, [text]), secret_scan.BASE_RULES).where("doc_id = 0").first()
+    assert [tuple(s) for s in found["spans"]] == secrets_by_hand(text)
+
+
 def test_trigrams_that_a_pattern_needs():
     assert secret_scan.required_trigrams("ab(cd|ef)?gh") == [{"abc", "bcd", "cdg", "dgh"}, {"abe", "bef", "efg", "fgh"}, {"abg", "bgh"}]
     assert secret_scan.required_trigrams("abc|d+") is None
