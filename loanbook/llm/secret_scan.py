@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from re import _constants as kinds
 from re import _parser as regular_expressions
 
@@ -151,8 +153,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MOR
     if indexed:
         trigrams = sorted(set().union(*(s for sets in indexed.values() for s in sets)))
         postings = stored(trigram_index(docs, trigrams, id_col, text_col), "trigram-index")
-        has_key = F.exists(F.array(*map(F.lit, key_trigrams(postings, indexed))), lambda t: F.contains(F.lower("_text"), t))
-        found = (found.withColumn("_text", F.when(has_key, F.col("_text")))
+        has_key = reduce(or_, [F.contains("_lower", F.lit(t)) for t in key_trigrams(postings, indexed)])
+        found = (found.withColumn("_lower", F.lower("_text")).select("_id", "_found", F.when(has_key, F.col("_text")).alias("_text"))
                  .join(candidates(postings, indexed), F.col("_id").eqNullSafe(F.col("doc")), "left"))
         verified = [F.when(F.array_contains("kinds", rule.kind) & F.col("_text").isNotNull(), spans(rule, F.col("_text"))).otherwise(no_spans())
                     for rule in rules if rule.kind in indexed]
