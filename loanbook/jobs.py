@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.operators.merge import high_water_mark, late_rows
 from loanbook.plans import builds as B
 from loanbook.plans import checks as CK
 from loanbook.plans import cohorts as C
@@ -24,6 +25,8 @@ from loanbook.plans import forecasts as FO
 from loanbook.plans import insights as I
 from loanbook.plans import loading as L
 from loanbook.plans import marts as M
+from loanbook.plans import offers as O
+from loanbook.plans import repairs as RP
 from loanbook.plans import settlement as SE
 from loanbook.plans import staging as S
 from loanbook.plans import successions as SU
@@ -306,7 +309,6 @@ def batched_payment_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _marks(spark: SparkSession, raw_dir: str) -> tuple:
-    from loanbook.operators.merge import high_water_mark
     return (high_water_mark(loans_plan(spark, raw_dir)),
             high_water_mark(FC.fct_payments(staged_payments(spark, raw_dir))))
 
@@ -560,6 +562,61 @@ def loan_status_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.status_migration(before, B.plan_merge(before, _fresh_fact_loans(spark, raw_dir), "loan_id").winners)
 
 
+def expected_loan_losses(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Expected loss on every open loan until it matures."""
+    configure(spark)
+    return FO.expected_loan_losses(loans_plan(spark, raw_dir), as_of)
+
+
+def cross_sell_offers(spark: SparkSession, raw_dir: str, offers: int = 3, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Loan purposes to offer each high-value cross-sell customer, best first."""
+    configure(spark)
+    customers = customer_segmentation_plan(spark, raw_dir, as_of).where("sales_action = 'HIGH_VALUE_CROSS_SELL'")
+    return O.cross_sell_offers(customers, loans_plan(spark, raw_dir), offers)
+
+
+def quarterly_business_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lending, borrowers, revenue and defaults per quarter with all subtotals and growth over the year before."""
+    configure(spark)
+    return I.quarterly_business_review(loans_plan(spark, raw_dir))
+
+
+# -- payments and records to reconcile -------------------------------------------------------
+
+# The loan that payments are booked to until they are matched.
+POOLED_LOAN_ID = 8999000001
+
+
+def payment_reversal_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reversed, returned and negative payments per loan grade and month."""
+    configure(spark)
+    return I.payment_reversal_summary(staged_payments(spark, raw_dir), loans_plan(spark, raw_dir))
+
+
+def pooled_loan_payments(spark: SparkSession, raw_dir: str, pooled_loan_id: int = POOLED_LOAN_ID) -> DataFrame:
+    """Payments booked to the pooled servicing loan, per month and status."""
+    configure(spark)
+    return I.pooled_loan_payments(staged_payments(spark, raw_dir), pooled_loan_id)
+
+
+def orphan_loan_borrowers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The likely borrower of each loan without a known member, by credit record."""
+    configure(spark)
+    return RP.orphan_loan_borrowers(staged_loans(spark, raw_dir), staged_customers(spark, raw_dir))
+
+
+def late_row_repair(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the updates into both facts, then bring in the rows that the merges skipped as late; one row per record changed."""
+    configure(spark)
+    store = store or run_store(spark, "late_row_repair")
+    loan_mark, payment_mark = _marks(spark, raw_dir)
+    fct_loan_upsert(spark, raw_dir, store)
+    fct_payment_upsert(spark, raw_dir, store)
+    return RP.repair_facts(store, {
+        "fct_loan_originations": (late_rows(_fresh_fact_loans(spark, raw_dir), loan_mark), "loan_updates", "loan_id"),
+        "fct_payments": (late_rows(_fresh_fact_payments(spark, raw_dir), payment_mark), "payment_updates", "payment_id")})
+
+
 # -- loading CSV files ----------------------------------------------------------------------
 
 # Load times stamped on loaded CSV rows when none is given.

@@ -51,15 +51,15 @@ def negative_loan_amounts(raw_loans: DataFrame) -> DataFrame:
     return check_non_negative(raw_loans, "loan_id", "loan_amnt")
 
 
-def orphan_loans(stg_loans: DataFrame, stg_customers: DataFrame) -> DataFrame:
-    """Clean loans whose member is missing or unknown to the customer table."""
+def orphan_loans(stg_loans: DataFrame, stg_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean loans whose member is missing or unknown to the customer table, with further columns to ``keep``."""
     members = stg_customers.select("member_id").distinct()
-    loans = stg_loans.select("loan_id", "member_id", "loan_amnt", "issue_date")
+    loans = stg_loans.select("loan_id", "member_id", "loan_amnt", "issue_date", *keep)
     unknown = loans.where(F.col("member_id").isNotNull()).join(members, "member_id", "left_anti")
     missing = loans.where(F.col("member_id").isNull())
     return (missing.withColumn("reason", F.lit("NO_MEMBER"))
             .unionByName(unknown.withColumn("reason", F.lit("UNKNOWN_MEMBER")))
-            .select("loan_id", "member_id", "loan_amnt", "issue_date", "reason"))
+            .select("loan_id", "member_id", "loan_amnt", "issue_date", "reason", *keep))
 
 
 def orphan_payments(stg_payments: DataFrame, raw_loans: DataFrame) -> DataFrame:

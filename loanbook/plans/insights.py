@@ -168,3 +168,53 @@ def borrowers_by_region_approx(loans: DataFrame) -> DataFrame:
     keyed = _with_region(loans).select("region", F.year("issue_date").cast("long").alias("origination_year"), "member_id")
     return keyed.groupBy("region", "origination_year").agg(F.count(F.lit(1)).alias("loans"),
                                                            approx_distinct("member_id").alias("approx_borrowers"))
+
+
+def payment_reversal_summary(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """Reversed, returned and negative payments per loan grade and month.
+
+    Payments are counted per loan and month before they meet their loan's
+    grade, so a pooled loan costs a row per month. Payments without a known
+    loan count under a null grade.
+    """
+    status, amount = F.col("payment_status"), F.col("payment_amount")
+    failed = R.payment_failed(status, amount)
+    counts = {"payments": F.count(F.lit(1)), "reversed": F.count_if(status == "REVERSED"), "returned": F.count_if(status == "RETURNED"),
+              "negative": F.count_if(amount < 0), "failed": F.count_if(failed), "failed_amount": F.sum(F.when(failed, F.abs(amount)).otherwise(0.0))}
+    per_loan = payments.groupBy("loan_id", R.year_month("payment_date").alias("payment_month")).agg(*[c.alias(name) for name, c in counts.items()])
+    grades = loans.groupBy("loan_id").agg(F.max("grade").alias("grade"))
+    return (per_loan.join(grades, "loan_id", "left").groupBy("grade", "payment_month").agg(*[F.sum(name).alias(name) for name in counts])
+            .withColumn("failure_rate", R.safe_ratio("failed", "payments")))
+
+
+def pooled_loan_payments(payments: DataFrame, loan_id: int) -> DataFrame:
+    """Payments booked to one loan, per month and status."""
+    return (payments.where(F.col("loan_id") == loan_id).groupBy(R.year_month("payment_date").alias("payment_month"), "payment_status")
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_amount").alias("amount")))
+
+
+def quarterly_business_review(loans: DataFrame) -> DataFrame:
+    """Lending, borrowers, revenue and defaults per quarter, product tier, purpose group and region, with all subtotals.
+
+    Loans are first added up per member and cell, of which there are few even
+    for a member with a large share of all loans. Only these sums are repeated
+    for the subtotals, where 'ALL' stands for every value.
+    """
+    quarter = F.year("issue_date") * 4 + F.quarter("issue_date") - 1
+    cells = {"product_tier": R.product_tier("grade"), "purpose_group": R.purpose_group("loan_purpose"), "region": R.region("state")}
+    sums = {"loans": F.count(F.lit(1)), "volume": F.sum("loan_amount"), "net_revenue": F.sum("net_revenue"), "defaults": F.count_if("is_default")}
+    per_member = (loans.where("issue_date is not null")
+                  .groupBy("member_id", quarter.alias("quarter"), *[c.alias(name) for name, c in cells.items()])
+                  .agg(*[c.alias(name) for name, c in sums.items()]))
+    first = per_member.where("member_id is not null").groupBy("member_id").agg(F.min("quarter").alias("first_quarter"))
+    known = per_member.join(first, "member_id", "left").withColumn("new", F.col("quarter") == F.col("first_quarter"))
+    for name in cells:
+        known = known.withColumn(name, F.explode(F.array(name, F.lit("ALL"))))
+    added = [F.sum(name).alias(name) for name in sums]
+    totals = (known.groupBy("quarter", *cells, "member_id", "new").agg(*added).groupBy("quarter", *cells)
+              .agg(*added, F.count("member_id").alias("borrowers"), F.count_if("new").alias("new_borrowers")))
+    year_before = F.max("volume").over(Window.partitionBy(*cells).orderBy("quarter").rangeBetween(-4, -4))
+    named = F.concat(F.expr("quarter div 4").cast("string"), F.lit("-Q"), (F.col("quarter") % 4 + 1).cast("string"))
+    return totals.select(named.alias("year_quarter"), *cells, "loans", "borrowers", "new_borrowers", "volume", "net_revenue",
+                         R.safe_ratio("defaults", "loans").alias("default_rate"),
+                         R.safe_ratio(F.col("volume") - year_before, year_before).alias("volume_growth"))
