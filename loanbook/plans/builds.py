@@ -179,45 +179,50 @@ BATCH_LOG_SCHEMA = T.StructType([
 ])
 
 
+def winners_by_day(store: TableStore, fact: str, fresh: DataFrame, key: str) -> DataFrame:
+    """What each daily run merges: per ``batch_date``, the calendar day of ``loaded_at``, the newest row of each key that counts.
+
+    ``is_new`` marks a key's first day, if the fact doesn't have the key yet. A
+    NULL key matches none, so it is always new.
+    """
+    target = store.read(fact)
+    counted = MG.counted_rows(fresh, MG.high_water_mark(target), target_is_empty=False)
+    dated = counted.withColumn("batch_date", F.to_date(F.col(MG.LOADED_AT)))
+    winners = MG.latest_per_key(dated.withColumn("_run", F.struct("batch_date", key)), "_run").drop("_run")
+    added = counted.groupBy(key).agg(F.to_date(F.min(MG.LOADED_AT)).alias("_added_on")).join(target.select(key), key, "left_anti")
+    marked = (winners.join(added, key, "left")
+              .withColumn("is_new", F.col(key).isNull() | F.col("batch_date").eqNullSafe(F.col("_added_on")))
+              .select(*fresh.columns, "is_new", "batch_date"))
+    version, _ = store.stage(f"{fact}_arrivals", marked.hint("rebalance", "batch_date"), partition_by=["batch_date"])
+    return store.spark.read.schema(marked.schema).parquet(store.version_path(f"{fact}_arrivals", version))
+
+
 def daily_runs(store: TableStore, fact: str, raw_updates: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Replay arriving rows as one incremental run per load day, in day order.
 
-    ``fresh`` is ``raw_updates`` staged and shaped as fact rows. The rows are
-    first written once, partitioned by the calendar day of ``loaded_at``, so
-    each run reads only its own day. Each run merges its day into the stored
-    fact exactly as a one-shot refresh would (strict high-water mark, newest
-    row per key, replace or insert) and writes the fact before the next day
-    starts, so a replay that stops part way resumes where it stopped: days
-    already applied fall at or below the mark and change nothing.
+    ``fresh`` is ``raw_updates`` staged and shaped as fact rows. Each day's
+    newest row per key is first written once, by day, so each run reads only its
+    own. Each run merges its day into the stored fact exactly as a one-shot
+    refresh would (strict high-water mark, which all rows of a later day are
+    beyond, replace or insert) and commits the fact before the next day starts,
+    so a replay that stops part way resumes where it stopped. A run writes only
+    the rows that it changes; after the last one the fact is written whole.
 
     Returns the log: one row per load day with non-NULL ``loaded_at``, with
     the day's source rows and the keys applied, inserted and replaced.
     """
-    spark = store.spark
-    day = F.to_date(F.col(MG.LOADED_AT))
     source_rows = (raw_updates.where(F.col(MG.LOADED_AT).isNotNull())
-                   .groupBy(day.alias("batch_date")).agg(F.count(F.lit(1)).alias("source_rows")))
-    by_day_version, _ = store.stage(f"{fact}_arrivals", fresh.where(F.col(MG.LOADED_AT).isNotNull())
-                                    .withColumn("batch_date", day), partition_by=["batch_date"])
-    by_day = spark.read.parquet(store.version_path(f"{fact}_arrivals", by_day_version))
+                   .groupBy(F.to_date(F.col(MG.LOADED_AT)).alias("batch_date")).agg(F.count(F.lit(1)).alias("source_rows")))
+    by_day = winners_by_day(store, fact, fresh, key)
     # One row per calendar day with staged rows: bounded by the calendar, not by the data.
-    days = (by_day.groupBy("batch_date").agg(F.max(MG.LOADED_AT).alias("newest"))
-            .orderBy("batch_date").collect())
-    mark = MG.high_water_mark(store.read(fact))
+    days = [row["batch_date"] for row in by_day.select("batch_date").distinct().orderBy("batch_date").collect()]
     log = []
-    for row in days:
-        batch_date = row["batch_date"]
-        if mark is not None and row["newest"] <= mark:
-            continue
-        counted = MG.counted_rows(by_day.where(F.col("batch_date") == F.lit(batch_date)).drop("batch_date"),
-                                  mark, target_is_empty=False)
-        winners = MG.latest_per_key(counted, key)
-        applied = winners.count()
-        before = store.row_count(fact)
-        after = store.write(fact, MG.upsert(store.read(fact), winners, key))
-        mark = row["newest"]
-        log.append((batch_date, applied, after - before))
-    runs = spark.createDataFrame(log, BATCH_LOG_SCHEMA)
+    for day in days:
+        winners = by_day.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
+        log.append((day, *store.merge(fact, winners, key, "is_new")))
+    if log:
+        store.write(fact, store.read(fact))
+    runs = store.spark.createDataFrame(log, BATCH_LOG_SCHEMA)
     return (source_rows.join(runs, "batch_date", "left")
             .select("batch_date", "source_rows",
                     F.coalesce("applied", F.lit(0).cast("long")).alias("applied"),

@@ -10,6 +10,11 @@ see either all of the new tables or none of them.
 Append-only tables (such as loaded CSV batches) keep every committed version,
 and ``read_all`` reads them together.
 
+``merge`` writes only the rows that change. The new version then names the last
+whole one, the key and every change since, as ``<version>+<key>=<change>,...``,
+and reading it puts the changes over the whole version's rows. A table that is
+written again is whole.
+
 The commit log is a small Parquet table (one row per table per commit); the
 Spark driver only ever reads that log, never table data.
 """
@@ -24,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from loanbook.operators.merge import latest_per_key, upsert
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -88,11 +95,20 @@ class TableStore:
         versions = self.current_versions()
         if table not in versions:
             raise KeyError(f"table {table} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, versions[table][0]))
+        return self.read_version(table, versions[table][0])
 
     def read_version(self, table: str, version: str) -> DataFrame:
         """One version of a table, committed or not."""
-        return self.spark.read.parquet(self.version_path(table, version))
+        whole, _, merged = version.partition("+")
+        rows = self.spark.read.parquet(self.version_path(table, whole))
+        if not merged:
+            return rows
+        key, _, changes = merged.partition("=")
+        # Read from the table's folder, each row has its change as column v; later ones have greater names.
+        changed = (self.spark.read.option("basePath", f"{self.root}/{table}")
+                   .parquet(*[self.version_path(table, change) for change in changes.split(",")]))
+        newest = latest_per_key(changed.where(F.col(key).isNotNull()), key, "v")
+        return upsert(rows, newest.unionByName(changed.where(F.col(key).isNull())), key)
 
     def read_all(self, table: str) -> DataFrame | None:
         """Every committed version of an append-only table, as one table."""
@@ -154,3 +170,18 @@ class TableStore:
         version, rows = self.stage(table, df, partition_by)
         self.commit({table: (version, rows)})
         return rows
+
+    def merge(self, table: str, rows: DataFrame, key: str, is_new: str) -> tuple[int, int]:
+        """Replace the table's rows that share a key with ``rows`` and add the others; return rows written and added.
+
+        ``rows`` has one row per key, and its column ``is_new``, which isn't
+        written, marks those that replace none. Only ``rows`` are written.
+        """
+        version, count = self.current_versions()[table]
+        change = self.new_version()
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        (rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(is_new)).alias("added")).drop(is_new)
+         .write.mode("errorifexists").parquet(self.version_path(table, change)))
+        written, added = int(seen.get["rows"]), int(seen.get["added"])
+        self.commit({table: (f"{version},{change}" if "+" in version else f"{version}+{key}={change}", count + added)})
+        return written, added

@@ -43,6 +43,32 @@ def test_daily_runs_log_what_each_day_changed(spark):
     assert [r[:2] for r in rows(store.read("fact"))] == [(1, 2.0), (2, 1.0), (3, 1.0), (9, 0.0)]
 
 
+def test_daily_runs_write_only_the_rows_they_change(spark):
+    store = new_store(spark)
+    day = lambda n: T(2024, 1, 1) + dt.timedelta(days=n)
+    store.write("fact", spark.range(1000).selectExpr("id AS loan_id", "0D AS amount", "TIMESTAMP_NTZ'2024-01-01' AS loaded_at"))
+    # Made-up arrivals: each day has a row of key 7, a new key and a row without a key.
+    arrivals = spark.createDataFrame([(key, float(n), day(n)) for n in range(1, 5) for key in (7, 1000 + n, None)], SCHEMA)
+    log = rows(builds.daily_runs(store, "fact", arrivals, arrivals, "loan_id"))
+    assert [r[1:] for r in log] == [(3, 3, 2, 1)] * 4
+    fact = store.read("fact")
+    assert fact.count() == store.row_count("fact") == 1008
+    assert rows(fact.where("loan_id = 7")) == [(7, 4.0, day(4))]
+    written = spark.read.option("basePath", f"{store.root}/fact").parquet(f"{store.root}/fact").groupBy("v").count()
+    assert sorted(r["count"] for r in written.collect()) == [3, 3, 3, 3, 1000, 1008]
+
+
+def test_merged_changes_show_before_the_table_is_written_whole(spark):
+    store = new_store(spark)
+    store.write("fact", spark.createDataFrame([(1, 0.0, MARK), (2, 0.0, MARK)], SCHEMA))
+    for amount, key, new in ((1.0, 2, False), (2.0, 3, True), (3.0, 2, False)):
+        changed = spark.createDataFrame([(key, amount, MARK, new)], SCHEMA + ", is_new boolean")
+        assert store.merge("fact", changed, "loan_id", "is_new") == (1, int(new))
+    again = TableStore(spark, store.root)
+    assert [r[:2] for r in rows(again.read("fact"))] == [(1, 0.0), (2, 3.0), (3, 2.0)]
+    assert again.row_count("fact") == 3
+
+
 def test_full_refresh_replaces_the_fact_without_merging(spark):
     store = new_store(spark)
     store.write("fact", spark.createDataFrame([(8, 1.0, MARK)], SCHEMA))
