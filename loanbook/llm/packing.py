@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from loanbook.llm.batches import add_text_columns
 
-CACHED_LENGTH, CACHED_CHUNKS, ENCODED_AT_ONCE = 40, 1_700_000, 50
+CACHED_LENGTH, CACHED_CHUNKS, ENCODED_AT_ONCE = 40, 400_000, 50  # so many chunks take about 100 MB in each Python worker
 PUNCTUATION, DIGITS = string.punctuation.encode(), string.digits.encode()
 
 PIECES = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -78,9 +78,11 @@ class ChunkEncoder:
         specials = [text.lower().encode() for text in self.special.values()]
         lower = [text.encode().lower() for text in texts]  # the tokenizer ignores case, but not in special tokens
         split = [None if any(s in data for s in specials) else data.split() for data in lower]
-        if len(self.known) > CACHED_CHUNKS:
+        used = set().union(*filter(None, split))
+        wanted = {chunk for chunk in used if chunk not in self.known}
+        if len(self.known) + len(wanted) > CACHED_CHUNKS:
             self.known.clear()
-        wanted = {chunk for chunk in set().union(*filter(None, split)) if chunk not in self.known}
+            wanted = used
         self.add(wanted)
         find = self.known.__getitem__
         encoded = [self.encode(text) if chunks is None else b"".join(map(find, chunks))

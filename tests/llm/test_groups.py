@@ -290,3 +290,13 @@ def test_pipeline_stages_tell_documents_with_null_or_equal_ids_apart(spark, sf_s
         docs = jobs.stored(spark.createDataFrame(rows, "doc_id long, text string"), "test-ids")
         left = stage(spark, docs, sf_small)
         assert left.columns == docs.columns and sorted("\n".join(r["text"] for r in left.collect()).split("\n")) == sorted(expected), stage.__name__
+
+
+def test_known_chunks_stay_within_their_limit(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 60)
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.ChunkEncoder(file.read())
+    for start in range(0, 200, 25):
+        texts = [f"word{n} and" for n in range(start, start + 25)]
+        assert encoder.encode_all(texts) == [encoder.encode(text) for text in texts]
+        assert len(encoder.known) <= 60
