@@ -54,8 +54,8 @@ def share_of(modulus: int):
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, from a model that has not seen the held-out third of the labels."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels").select("doc_id", "toxic")
-    training = docs.select("doc_id", "text").where(share_of(3) != 1).join(labels, "doc_id")
-    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(training))
+    training = toxicity.labelled_texts(docs.where(share_of(3) != 1), labels)
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(training, max_texts=None))
     return scores.withColumn("held_out", share_of(3) == 1)
 
 

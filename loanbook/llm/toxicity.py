@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,18 +99,41 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labe
     return weights, intercept
 
 
-def train_toxicity(labelled: DataFrame, max_texts: int = 20_000, features: int = 4096) -> ToxicityModel:
+def hash_limit(hashes: DataFrame, max_texts: int) -> int:
+    """Texts whose hash is below this, modulo a million, are about ``max_texts`` different ones at most."""
+    return int(min(1.0, max_texts / max(hashes.distinct().count(), 1)) * 1_000_000)
+
+
+def below(text_hash: Column, limit: int) -> Column:
+    return F.pmod(text_hash, F.lit(1_000_000)) < limit
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_texts`` different texts at most, for documents with a label by ``doc_id``.
+
+    Labels meet hashes of the texts; only the texts that are chosen leave their place.
+    """
+    hashed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    labelled = stored(hashed.select("doc_id", "hash").join(usable, "doc_id"), "labelled-hashes")
+    limit = hash_limit(labelled.select("hash"), max_texts)
+    one_each = labelled.where(below(F.col("hash"), limit)).groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return hashed.join(F.broadcast(stored(one_each, "chosen-texts")), ["doc_id", "hash"]).select("text", "toxic")
+
+
+def train_toxicity(labelled: DataFrame, max_texts: int | None = 20_000, features: int = 4096) -> ToxicityModel:
     """A model from rows of ``text`` and ``toxic`` (0 or 1).
 
     At most about ``max_texts`` different texts are learnt from, chosen by a
-    hash of the text; copies count once, rows with a null in either column are
-    left out. Without rows of both classes every text scores 0.5.
+    hash of the text, or all of them if it is None; copies count once, rows with
+    a null in either column are left out. Without rows of both classes every
+    text scores 0.5.
     """
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    texts = usable.select(F.xxhash64("text").alias("text")).distinct().count()
-    share = min(1.0, max_texts / max(texts, 1))
-    chosen = stored(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct(), "toxicity-sample")
+    if max_texts is not None:
+        usable = usable.where(below(F.xxhash64("text"), hash_limit(usable.select(F.xxhash64("text")), max_texts)))
+    chosen = stored(usable.distinct(), "toxicity-sample")
     texts, held = class_counts(chosen)
     if not texts.all():
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)

@@ -134,6 +134,18 @@ def test_copies_of_a_labelled_text_count_once(spark):
     assert np.allclose(once.score("nasty words"), often.score("nasty words")) and once.score("nasty words") > 0.5
 
 
+def test_labels_meet_hashes_instead_of_texts(spark, tmp_path):
+    # Made-up texts: a copy, a null, a document without a label and labels that say nothing.
+    texts = ["one", "one", None, "two", "three", "four"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 1), (3, 0), (4, None), (9, 1)], "doc_id long, toxic int")
+    chosen = toxicity.labelled_texts(docs, labels)
+    assert sorted(map(tuple, chosen.collect())) == [("one", 1), ("two", 0)]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan  # no text is shuffled
+
+
 def distance_by_hand(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
