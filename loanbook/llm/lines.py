@@ -122,8 +122,9 @@ def shared_bands(distinct: DataFrame) -> DataFrame:
     """``content``, ``band`` and the band's ``first`` content, for bands of several contents.
 
     Which content is first differs from band to band, so that bands link more of each other's contents.
+    The keys are shuffled once, for both the groups and the join.
     """
-    keys = distinct.select("content", F.explode("bands").alias("band"))
+    keys = distinct.select("content", F.explode("bands").alias("band")).repartition("band")
     place = F.col("content").bitwiseXOR(F.col("band"))
     several = keys.groupBy("band").agg(F.min(place).alias("first"), F.count("*").alias("contents")).where("contents > 1")
     return keys.join(several, "band").select("content", "band", F.col("first").bitwiseXOR(F.col("band")).alias("first"), "contents")
@@ -221,7 +222,8 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, i
     lines = stored(signed_lines(docs, min_chars, id_col, text_col), "lines")
     distinct = lines.where("line is not null").select("content", "bands").dropDuplicates(["content"])
     bands = stored(shared_bands(distinct), "line-bands")
-    texts = stored(lines.select("content", "line").join(bands.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]), "line-texts")
+    meeting = stored(bands.select("content").distinct(), "meeting-lines")  # its size tells whether it can be sent to the texts
+    texts = stored(lines.select("content", "line").join(meeting, "content", "left_semi").dropDuplicates(["content"]), "line-texts")
     groups = connected_components(similar_pairs(pairs_of(bands, "content", "first"), texts, similarity))
     open_bands = stored(unsettled(bands, groups), "unsettled-bands")
     if not open_bands.isEmpty():
