@@ -9,9 +9,11 @@ filled at once. Rests then find their place by their rank among equal lengths.
 
 from __future__ import annotations
 
-import string
+import re
 import zlib
+from array import array
 from collections import defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -20,77 +22,68 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.llm.batches import add_text_columns
+from loanbook.llm.token_counts import byte_letters
 
-CACHED_LENGTH, CACHED_CHUNKS, ENCODED_AT_ONCE = 40, 400_000, 50  # so many chunks take about 100 MB in each Python worker
-PUNCTUATION, DIGITS = string.punctuation.encode(), string.digits.encode()
+CACHED_LENGTH, CACHED_CHUNKS = 40, 400_000  # so many chunks, and as many of their parts, are kept in each Python worker
+# Chunks of these characters are split into contractions, words, single digits and runs of other characters.
+PLAIN = re.compile("[!-~ß-öø-ÿ]+")
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 
 PIECES = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
                                    T.StructField("ids_crc32", T.LongType())]))
 SLOTS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
+class Remembered(dict):
+    """What ``compute`` makes of each key, worked out when first asked for; long keys aren't kept."""
+
+    def __init__(self, compute: Callable[[str | bytes], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        value = self.compute(key)
+        if len(key) <= CACHED_LENGTH:
+            if len(self) >= CACHED_CHUNKS:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class ChunkEncoder:
     """Token ids of texts, by way of the ids of their chunks between white space.
 
-    For tokenizers that drop white space: no token then spans two chunks.
+    For byte-level tokenizers that ignore case and drop white space, so no token
+    spans two chunks, and that split chunks as ``PARTS`` does. Parts recur more
+    often than chunks, so the tokenizer's model merges each part once. Chunks
+    with other characters go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.break_id, self.break_text = min(self.special.items())
-        self.known: dict[bytes, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        self.specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known, self.parts = Remembered(self.encode_chunk), Remembered(self.encode_part)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def learn(self, chunks: list[bytes]) -> None:
-        """Encode new chunks many at a time, parted by a special token that none of them holds."""
-        for start in range(0, len(chunks), ENCODED_AT_ONCE):
-            part = chunks[start:start + ENCODED_AT_ONCE]
-            joined = self.break_text.join(c.decode() for c in part)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-            ends = [*np.flatnonzero(ids == self.break_id).tolist(), len(ids)]
-            data, begin = ids.tobytes(), 0
-            for chunk, end in zip(part, ends, strict=True):
-                self.known[chunk] = data[4 * begin:4 * end]
-                begin = end + 1
-
-    def add(self, chunks: set[bytes]) -> None:
-        """Ids of new chunks, from those of their words and of the ASCII punctuation after them.
-
-        A word that ends with a letter or digit shares no token with the punctuation.
-        """
-        parts = {}
-        for chunk in chunks:
-            word = chunk.rstrip(PUNCTUATION)
-            apart = word and word != chunk and (word[-1] in DIGITS or word.decode()[-1].isalpha())
-            parts[chunk] = (word, chunk[len(word):]) if apart else (chunk,)
-        self.learn([part for part in {p for both in parts.values() for p in both} if part not in self.known])
-        for chunk, both in parts.items():
-            if len(both) > 1:
-                self.known[chunk] = self.known[both[0]] + self.known[both[1]]
+    def encode_part(self, part: str) -> bytes:
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.merge(letters)]).tobytes()
+
+    def encode_chunk(self, chunk: bytes) -> bytes:
+        text = chunk.decode().lower()
+        return b"".join(map(self.parts.__getitem__, PARTS.findall(text))) if PLAIN.fullmatch(text) else self.encode(chunk.decode())
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        specials = [text.lower().encode() for text in self.special.values()]
         lower = [text.encode().lower() for text in texts]  # the tokenizer ignores case, but not in special tokens
-        split = [None if any(s in data for s in specials) else data.split() for data in lower]
-        used = set().union(*filter(None, split))
-        wanted = {chunk for chunk in used if chunk not in self.known}
-        if len(self.known) + len(wanted) > CACHED_CHUNKS:
-            self.known.clear()
-            wanted = used
-        self.add(wanted)
-        find = self.known.__getitem__
-        encoded = [self.encode(text) if chunks is None else b"".join(map(find, chunks))
-                   for text, chunks in zip(texts, split, strict=True)]
-        for chunk in wanted:
-            if len(chunk) > CACHED_LENGTH:
-                del self.known[chunk]
-        return encoded
+        return [self.encode(text) if any(s in data for s in self.specials) else b"".join(map(self.known.__getitem__, data.split()))
+                for text, data in zip(texts, lower, strict=True)]
 
 
 @lru_cache(maxsize=2)

@@ -300,3 +300,13 @@ def test_known_chunks_stay_within_their_limit(monkeypatch):
         texts = [f"word{n} and" for n in range(start, start + 25)]
         assert encoder.encode_all(texts) == [encoder.encode(text) for text in texts]
         assert len(encoder.known) <= 60
+
+
+def test_each_part_of_a_chunk_is_merged_once():
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.ChunkEncoder(file.read())
+    merged, merge = [], encoder.merge
+    encoder.merge = lambda part: merged.append(part) or merge(part)
+    texts = ["Harbour harbour, (harbour) harbour's 'sHarbour 2harbour22", "CAFÉ café. «café» café’s ½café", "İstanbul Straße \x1c harbour<|endoftext|>harbour"]
+    assert encoder.encode_all(texts) == [encoder.encode(text) for text in texts]
+    assert merged.count("harbour") == 1 and len(merged) == len(set(merged))
