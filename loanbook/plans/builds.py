@@ -10,8 +10,10 @@ the lineage of each table at its inputs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,12 @@ class Staging:
         self.staged[name] = self.store.stage(name, df)
         return self.store.read_version(name, self.staged[name][0])
 
+    def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``put`` tables that don't read each other at the same time, so that the last tasks of one don't leave the cluster idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            written = {name: pool.submit(inheritable_thread_target(self.store.spark)(self.put), name, df) for name, df in tables.items()}
+        return {name: done.result() for name, done in written.items()}
+
     def keep(self, name: str) -> None:
         """Leave ``name`` at its committed version but report it with this build."""
         self.staged.setdefault(name, self.store.current_versions()[name])
@@ -59,10 +67,21 @@ class Staging:
 
 
 def _marts(stage: Staging, loans: DataFrame, borrowers: DataFrame, as_of: dt.date) -> None:
-    stage.put("mart_default_analysis", M.mart_default_analysis(loans, borrowers))
-    stage.put("mart_product_penetration", M.mart_product_penetration(loans, borrowers))
-    stage.put("mart_portfolio_performance", M.mart_portfolio_performance(loans))
-    stage.put("mart_customer_segmentation", M.mart_customer_segmentation(borrowers, loans, as_of))
+    stage.put_all({
+        "mart_default_analysis": M.mart_default_analysis(loans, borrowers),
+        "mart_product_penetration": M.mart_product_penetration(loans, borrowers),
+        "mart_portfolio_performance": M.mart_portfolio_performance(loans),
+        "mart_customer_segmentation": M.mart_customer_segmentation(borrowers, loans, as_of),
+    })
+
+
+def _staging(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Stage the clean tables; return loans, payments and the plans of the dimensions built from them."""
+    clean = stage.put_all({"stg_loans": S.stg_loans(raw_loans), "stg_payments": S.stg_payments(raw_payments),
+                           "stg_customers": S.stg_customers(raw_customers)})
+    loans = clean["stg_loans"]
+    return loans, clean["stg_payments"], {"dim_borrowers": D.dim_borrowers(clean["stg_customers"], loans),
+                                          "dim_loan_products": D.dim_loan_products(loans), "dim_geography": D.dim_geography(loans)}
 
 
 def full_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame,
@@ -72,16 +91,10 @@ def full_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: DataFram
     Returns (table_name, row_count) per written table.
     """
     stage = Staging(store)
-    loans = stage.put("stg_loans", S.stg_loans(raw_loans))
-    payments = stage.put("stg_payments", S.stg_payments(raw_payments))
-    customers = stage.put("stg_customers", S.stg_customers(raw_customers))
-    borrowers = stage.put("dim_borrowers", D.dim_borrowers(customers, loans))
-    stage.put("dim_loan_products", D.dim_loan_products(loans))
-    stage.put("dim_geography", D.dim_geography(loans))
-    stage.put("dim_dates", D.dim_dates(spark))
-    fact_loans = stage.put("fct_loan_originations", FC.fct_loan_originations(loans))
-    stage.put("fct_payments", FC.fct_payments(payments))
-    _marts(stage, fact_loans, borrowers, as_of)
+    loans, payments, dimensions = _staging(stage, raw_loans, raw_payments, raw_customers)
+    built = stage.put_all({**dimensions, "dim_dates": D.dim_dates(spark), "fct_loan_originations": FC.fct_loan_originations(loans),
+                           "fct_payments": FC.fct_payments(payments)})
+    _marts(stage, built["fct_loan_originations"], built["dim_borrowers"], as_of)
     stage.commit()
     return stage.report(spark)
 
@@ -146,25 +159,22 @@ def rebuild(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_c
     The new fact rows are ``new_loans`` and ``new_payments``; without them, all
     rows of the sources loaded after the fact's newest one.
     """
-    loans = stage.put("stg_loans", S.stg_loans(raw_loans))
-    payments = stage.put("stg_payments", S.stg_payments(raw_payments))
-    customers = stage.put("stg_customers", S.stg_customers(raw_customers))
-    borrowers = stage.put("dim_borrowers", D.dim_borrowers(customers, loans))
-    stage.put("dim_loan_products", D.dim_loan_products(loans))
-    stage.put("dim_geography", D.dim_geography(loans))
+    loans, payments, dimensions = _staging(stage, raw_loans, raw_payments, raw_customers)
     stage.keep("dim_dates")
-    fact_loans = _merge_into_stage(stage, "fct_loan_originations", FC.fct_loan_originations(loans) if new_loans is None else new_loans, "loan_id")
-    _merge_into_stage(stage, "fct_payments", FC.fct_payments(payments) if new_payments is None else new_payments, "payment_id")
-    _marts(stage, fact_loans, borrowers, as_of)
+    merged = (_merged_fact(stage, "fct_loan_originations", FC.fct_loan_originations(loans) if new_loans is None else new_loans, "loan_id")
+              | _merged_fact(stage, "fct_payments", FC.fct_payments(payments) if new_payments is None else new_payments, "payment_id"))
+    built = stage.put_all(dimensions | merged)
+    fact_loans = built.get("fct_loan_originations")
+    _marts(stage, stage.store.read("fct_loan_originations") if fact_loans is None else fact_loans, built["dim_borrowers"], as_of)
 
 
-def _merge_into_stage(stage: Staging, name: str, fresh: DataFrame, key: str) -> DataFrame:
-    target = stage.store.read(name)
-    plan = plan_merge(target, fresh, key)
+def _merged_fact(stage: Staging, name: str, fresh: DataFrame, key: str) -> dict[str, DataFrame]:
+    """The plan of fact ``name`` with ``fresh`` rows merged in; none, and the fact is kept, if no row counts."""
+    plan = plan_merge(stage.store.read(name), fresh, key)
     if plan.counted.limit(1).count() == 0:
         stage.keep(name)
-        return target
-    return stage.put(name, plan.merged)
+        return {}
+    return {name: plan.merged}
 
 
 def full_refresh(store: TableStore, name: str, rebuilt: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 import pytest
@@ -155,3 +156,22 @@ def test_mart_does_not_depend_on_partitioning(spark, odd_dir, partitions):
         check_default_cohorts(spark, odd_dir)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_tables_that_do_not_read_each_other_are_written_together(spark):
+    together = threading.Barrier(3, timeout=30)
+
+    class MeetingStore:
+        """Writes nothing, and no table before three are being written."""
+
+        def __init__(self):
+            self.spark = spark
+
+        def stage(self, name, df):
+            together.wait()
+            return f"{name}-1", 0
+
+        def read_version(self, name, version):
+            return version
+
+    assert B.Staging(MeetingStore()).put_all({"a": None, "b": None, "c": None}) == {"a": "a-1", "b": "b-1", "c": "c-1"}
