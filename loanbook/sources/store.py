@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from loanbook.functions.times import ntz_literal
 from loanbook.operators.merge import latest_per_key, upsert
 
 COMMIT_SCHEMA = T.StructType([
@@ -157,10 +158,13 @@ class TableStore:
             moved = sorted(name for name in staged if versions.get(name) != known.get(name))
             if moved:
                 raise TableMoved(f"committed by another writer in the meantime: {', '.join(moved)}")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, version, int(count), now) for name, (version, count) in staged.items()]
+        now = ntz_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        # Literals, as rows made in Python would start Python workers for every commit.
+        records = [F.struct(F.lit(name).alias("table_name"), F.lit(version).alias("version"),
+                            F.lit(int(count)).cast("long").alias("row_count"), now.alias("committed_at"))
+                   for name, (version, count) in staged.items()]
         versions = self.current_versions()
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        (self.spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
          .write.mode("append").parquet(self._commits_path()))
         versions.update(staged)
         self._versions = versions

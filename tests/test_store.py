@@ -26,6 +26,19 @@ def test_a_writer_cannot_undo_the_commit_of_another(spark):
     assert TableStore(spark, root).row_count("numbers") == 6
 
 
+def test_a_commit_starts_no_python_workers(spark, monkeypatch):
+    def refuse(*_args, **_kwargs):
+        raise AssertionError("the commit record was made from Python rows")
+
+    store = TableStore(spark, shared_dir(spark, "test-store", uuid.uuid4().hex))
+    staged = {"few": store.stage("few", spark.range(2)), "many": store.stage("many", spark.range(9))}
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    store.commit(staged)
+    again = TableStore(spark, store.root)
+    assert again.current_versions() == staged
+    assert again.commits().select("committed_at").distinct().count() == 1
+
+
 def test_a_merge_can_stop_on_conflicting_versions(spark, odd_dir):
     store = TableStore(spark, shared_dir(spark, "test-store", uuid.uuid4().hex))
     with pytest.raises(ConflictingVersions):
