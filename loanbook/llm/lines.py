@@ -70,9 +70,20 @@ def band_keys(lines: Sequence[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def shingle_sets(lines: Sequence[str]) -> list[np.ndarray]:
+    """Sorted different hashes of each line's windows, from one pass over all the lines."""
+    hashes, start, sets = window_hashes("".join(lines)), 0, []
+    for line in lines:
+        own = hashes[start:start + len(line) - SHINGLE_CHARS + 1]  # without windows that reach into the next line
+        own.sort()
+        sets.append(own[np.append(True, own[1:] != own[:-1])])
+        start += len(line)
+    return sets
+
+
 def shingles(line: str) -> np.ndarray:
     """Sorted different hashes of a line's windows."""
-    return np.unique(window_hashes(line))
+    return shingle_sets([line])[0]
 
 
 def similarity_of(left: np.ndarray, right: np.ndarray) -> float:
@@ -141,12 +152,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
     both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_line", "b_line")
 
     def compare(batch: pa.RecordBatch) -> dict:
-        sets, alike = {}, []
-        for a, b, *lines in zip(*(column.to_pylist() for column in batch.columns)):
-            for content, line in zip((a, b), lines):
-                if content not in sets:
-                    sets[content] = shingles(line)
-            alike.append(similarity_of(sets[a], sets[b]) >= similarity)
+        left, right, *lines = (column.to_pylist() for column in batch.columns)
+        texts_of = dict(zip(left + right, lines[0] + lines[1]))
+        sets = dict(zip(texts_of, shingle_sets(list(texts_of.values()))))
+        alike = [similarity_of(sets[a], sets[b]) >= similarity for a, b in zip(left, right)]
         return {name: batch.column(i).filter(pa.array(alike)) for i, name in enumerate("ab")}
 
     return map_slices(both, compare, pairs.schema)
@@ -172,7 +181,7 @@ def pairs_within(small: DataFrame) -> DataFrame:
 def exploded_shingles(texts: DataFrame) -> DataFrame:
     """``content``, ``component``, ``size`` and ``shingle`` for each different shingle of every line."""
     def explode(batch: pa.RecordBatch) -> dict:
-        sets = [shingles(line) for line in batch.column(2).to_pylist()]
+        sets = shingle_sets(batch.column(2).to_pylist())
         sizes = [len(found) for found in sets]
         rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
         return {"content": batch.column(0).take(rows), "component": batch.column(1).take(rows),

@@ -104,6 +104,13 @@ def test_line_similarity_is_the_jaccard_of_character_shingles():
         assert lines.similarity_of(lines.shingles(left), lines.shingles(right)) == pytest.approx(jaccard_by_hand(left, right))
 
 
+def test_shingles_of_many_lines_are_those_of_each_alone():
+    texts = ["exactly 10", "a line that says so again, a line that says so again", "é€😀 wide characters count once each", "exactly 10"]
+    for text, found in zip(texts, lines.shingle_sets(texts), strict=True):
+        assert len(found) == len({text[i:i + 10] for i in range(len(text) - 9)})
+        assert found.tolist() == sorted(set(lines.window_hashes(text).tolist()))
+
+
 def test_bands_depend_on_the_line_alone():
     texts = ["a line of some length that is compared", "x" * 40, "the last line, which ends the text here"]
     together = lines.band_keys(texts)
