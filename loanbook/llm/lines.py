@@ -191,33 +191,82 @@ def exploded_shingles(texts: DataFrame) -> DataFrame:
     return map_slices(texts.select("content", "component", "line"), explode, T.StructType([T.StructField(*field) for field in fields]))
 
 
-def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component`` and ``line``.
+def first_shingles(members: DataFrame, similarity: float) -> DataFrame:
+    """``content``, ``component``, ``size``, ``shingle`` and how many are ``behind`` it, for the shingles by which similar lines must meet.
 
     Each set's shingles are ranked, those that the fewest lines share first. Of
     two similar sets, the first shingle that both have leaves enough others
     behind it in each; so it is among the first of the smaller set, and a little
     later at most in the larger one. Lines that share a long common part but are
     not similar fill these first places with shingles of their own, and never
-    meet. Only lines of different components are paired.
+    meet.
     """
     each = stored(exploded_shingles(members), "shingles")
     shared = each.groupBy("shingle").agg(F.count("*").alias("lines"), F.min("component").alias("least"), F.max("component").alias("most"))
     lists = each.join(shared, "shingle").groupBy("content", "component", "size").agg(
         F.sort_array(F.collect_list(F.struct("lines", "shingle", (F.col("least") != F.col("most")).alias("across")))).alias("ranked"))
     placed = lists.select("content", "component", "size", F.posexplode("ranked").alias("place", "found")).where("found.across")
-    # With equal sizes n, 2 s / (1 + s) times n shingles are shared; with the least fitting size, s times n.
-    of_smaller, of_larger = 2 * similarity / (1 + similarity), similarity
     left_behind = F.col("size") - F.col("place")
-    first = stored(placed.where(left_behind >= F.col("size") * of_larger - 1e-6).select(
+    # With the least fitting size of the other set, similarity times the size is shared.
+    return stored(placed.where(left_behind >= F.col("size") * similarity - 1e-6).select(
         "content", "component", "size", "found.shingle", left_behind.alias("behind")), "first-shingles")
-    smaller, larger = (first.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size", "behind")]) for side in "ab")
-    smaller = smaller.where(F.col("a_behind") >= F.col("a_size") * of_smaller - 1e-6)
+
+
+def can_be_similar(similarity: float) -> Column:
+    """Whether lines ``a`` and ``b`` of different components have enough shingles behind one that both have."""
     needed = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
-    able = (F.col("a_size") <= F.col("b_size")) & (F.least("a_behind", "b_behind") >= needed) & (F.col("a_component") != F.col("b_component"))
+    return (F.least("a_behind", "b_behind") >= needed) & (F.col("a_component") != F.col("b_component"))
+
+
+def side_of(first: DataFrame, side: str) -> DataFrame:
+    return first.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("content", "component", "size", "behind")])
+
+
+def pairs_sharing(first: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components that can be similar, from their first shingles."""
+    # With equal sizes n, 2 s / (1 + s) times n shingles are shared.
+    smaller = side_of(first, "a").where(F.col("a_behind") >= F.col("a_size") * (2 * similarity / (1 + similarity)) - 1e-6)
+    larger = side_of(first, "b")
+    able = (F.col("a_size") <= F.col("b_size")) & can_be_similar(similarity)
     return pairs_of(smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & able), "a_content", "b_content")
 
 
+def pairs_across(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components that can be similar, from ``content``, ``component`` and ``line``."""
+    return pairs_sharing(first_shingles(members, similarity), similarity)
+
+
+def pairs_with_leaders(first: DataFrame, similarity: float) -> DataFrame:
+    """Each shingle's lines, paired with the one that has the fewest rarer shingles, so the fewest changes of its own."""
+    columns = ["content", "component", "size", "behind"]
+    order = F.struct(F.col("size") - F.col("behind"), F.xxhash64("content", "shingle"))
+    leaders = first.groupBy("shingle").agg(F.min_by(F.struct(*columns), order).alias("b")).select(
+        "shingle", *[F.col(f"b.{c}").alias(f"b_{c}") for c in columns])
+    return pairs_of(side_of(first, "a").join(leaders, "shingle").where(can_be_similar(similarity)), "a_content", "b_content")
+
+
+def renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with the component that ``merged`` gives their ``component``."""
+    new = merged.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return rows.join(new, "component", "left").withColumn("component", F.coalesce("joined", "component")).select(*rows.columns)
+
+
+def links_across(members: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs ``a``, ``b`` that join all components with similar lines, from ``content``, ``component`` and ``line``.
+
+    In a large group of near copies, most lines are similar to those with the
+    fewest changes. Comparing them with these leaders takes work in proportion
+    to the lines and joins most components; then all pairs of lines whose
+    components still differ are compared.
+    """
+    first = first_shingles(members, similarity)
+    led = stored(similar_pairs(pairs_with_leaders(first, similarity), members, similarity), "led-links")
+    names = members.select("content", "component")
+    ends = led.join(names.toDF("a", "a_component"), "a").join(names.toDF("b", "b_component"), "b").select("a_component", "b_component")
+    rest = pairs_sharing(stored(renamed(first, connected_components(ends)), "open-shingles"), similarity)
+    return led.union(similar_pairs(stored(rest, "open-pairs"), members, similarity))
+
+
 def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line of every text: ``id_col``, ``line_no``, ``component_id`` and ``kept``.
 
@@ -238,9 +287,9 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, min_chars: int = 40, i
     if not open_bands.isEmpty():
         large = stored(open_bands.where(F.col("contents") > SMALL_BAND).select("content", "component").distinct(), "lines-of-large-bands")
         pairs = pairs_within(open_bands.where(F.col("contents") <= SMALL_BAND))
+        across = similar_pairs(stored(pairs, "near-pairs"), texts, similarity)
         if not large.isEmpty():
-            pairs = pairs.union(pairs_across(large.join(texts, "content"), similarity)).distinct()
-        across = similar_pairs(stored(pairs, "open-pairs"), texts, similarity)
+            across = across.union(links_across(stored(large.join(texts, "content"), "members"), similarity))
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
     named = (lines.select("doc", "line_no", "content").join(groups, F.col("content") == F.col("node"), "left")
              .select("doc", "line_no", F.coalesce("component", "content").alias("component_id")))

@@ -191,6 +191,28 @@ def test_line_groups_find_similar_pairs_in_a_large_group(spark):
     assert len(by_base[0]) == 1 and sum(len(b) == 1 for b in by_base) >= 29
 
 
+def test_near_copies_in_a_large_group_are_not_all_compared(spark, monkeypatch):
+    chance = random.Random(5)
+    word = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    base = [word() for _ in range(60)]
+    texts = [" ".join(base)]
+    for _ in range(999):  # similar to the first line, hardly ever to each other
+        edited = list(base)
+        for at in chance.sample(range(60), 2):
+            edited[at] = word()
+        texts.append(" ".join(edited))
+    compared, similar_pairs = [], lines.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(lines, "similar_pairs", counted)
+    found = lines.line_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == 1000 and len({r["component_id"] for r in found}) == 1
+    assert sum(compared) < 20 * len(texts), compared
+
+
 def test_near_copies_among_many_lines_with_a_common_part_are_linked(spark):
     chance = random.Random(7)
     word = lambda: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6))
