@@ -10,6 +10,7 @@ the lineage of each table at its inputs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -50,8 +51,19 @@ class Staging:
 
     def put_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """``put`` tables that don't read each other at the same time, so that the last tasks of one don't leave the cluster idle."""
+        return self._at_once(self.put, tables)
+
+    def extend(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the committed version of ``name``, whose own rows aren't written again."""
+        self.staged[name] = self.store.extend(name, rows)
+        return self.store.read_version(name, self.staged[name][0])
+
+    def extend_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return self._at_once(self.extend, tables)
+
+    def _at_once(self, write: Callable[[str, DataFrame], DataFrame], tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(len(tables)) as pool:
-            written = {name: pool.submit(inheritable_thread_target(self.store.spark)(self.put), name, df) for name, df in tables.items()}
+            written = {name: pool.submit(inheritable_thread_target(self.store.spark)(write), name, df) for name, df in tables.items()}
         return {name: done.result() for name, done in written.items()}
 
     def keep(self, name: str) -> None:
@@ -75,13 +87,24 @@ def _marts(stage: Staging, loans: DataFrame, borrowers: DataFrame, as_of: dt.dat
     })
 
 
-def _staging(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """Stage the clean tables; return loans, payments and the plans of the dimensions built from them."""
-    clean = stage.put_all({"stg_loans": S.stg_loans(raw_loans), "stg_payments": S.stg_payments(raw_payments),
-                           "stg_customers": S.stg_customers(raw_customers)})
+def _staging(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame) -> dict[str, DataFrame]:
+    """Stage and return the clean tables."""
+    return stage.put_all({"stg_loans": S.stg_loans(raw_loans), "stg_payments": S.stg_payments(raw_payments),
+                          "stg_customers": S.stg_customers(raw_customers)})
+
+
+def _extended_staging(stage: Staging, more_loans: DataFrame, more_payments: DataFrame) -> dict[str, DataFrame]:
+    """Stage and return the committed clean tables with more raw rows, which alone are cleaned and written."""
+    clean = stage.extend_all({"stg_loans": S.stg_loans(more_loans), "stg_payments": S.stg_payments(more_payments)})
+    stage.keep("stg_customers")
+    return clean | {"stg_customers": stage.store.read("stg_customers")}
+
+
+def _dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The plans of the dimensions built from clean tables."""
     loans = clean["stg_loans"]
-    return loans, clean["stg_payments"], {"dim_borrowers": D.dim_borrowers(clean["stg_customers"], loans),
-                                          "dim_loan_products": D.dim_loan_products(loans), "dim_geography": D.dim_geography(loans)}
+    return {"dim_borrowers": D.dim_borrowers(clean["stg_customers"], loans),
+            "dim_loan_products": D.dim_loan_products(loans), "dim_geography": D.dim_geography(loans)}
 
 
 def full_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame,
@@ -91,9 +114,10 @@ def full_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: DataFram
     Returns (table_name, row_count) per written table.
     """
     stage = Staging(store)
-    loans, payments, dimensions = _staging(stage, raw_loans, raw_payments, raw_customers)
-    built = stage.put_all({**dimensions, "dim_dates": D.dim_dates(spark), "fct_loan_originations": FC.fct_loan_originations(loans),
-                           "fct_payments": FC.fct_payments(payments)})
+    clean = _staging(stage, raw_loans, raw_payments, raw_customers)
+    built = stage.put_all({**_dimensions(clean), "dim_dates": D.dim_dates(spark),
+                           "fct_loan_originations": FC.fct_loan_originations(clean["stg_loans"]),
+                           "fct_payments": FC.fct_payments(clean["stg_payments"])})
     _marts(stage, built["fct_loan_originations"], built["dim_borrowers"], as_of)
     stage.commit()
     return stage.report(spark)
@@ -147,23 +171,30 @@ def incremental_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: D
     if not all(store.exists(name) for name in BUILD_ORDER):
         full_build(spark, raw_loans, raw_payments, raw_customers, store, as_of)
     stage = Staging(store)
-    rebuild(stage, raw_loans.unionByName(loan_updates), raw_payments.unionByName(payment_updates), raw_customers, as_of)
+    rebuild(stage, raw_loans, raw_payments, raw_customers, loan_updates, payment_updates, as_of)
     stage.commit()
     return stage.report(spark)
 
 
-def rebuild(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame, as_of: dt.date,
-            new_loans: DataFrame | None = None, new_payments: DataFrame | None = None) -> None:
-    """Stage all tables anew over grown sources, but the facts, into which new rows are merged.
+def rebuild(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_customers: DataFrame,
+            more_loans: DataFrame, more_payments: DataFrame, as_of: dt.date,
+            new_loans: DataFrame | None = None, new_payments: DataFrame | None = None, just_built: bool = False) -> None:
+    """Stage all tables anew over the raw tables and ``more`` raw rows, but the facts, into which new rows are merged.
 
     The new fact rows are ``new_loans`` and ``new_payments``; without them, all
-    rows of the sources loaded after the fact's newest one.
+    rows of the sources loaded after the fact's newest one. Pass ``just_built``
+    only if this run has built the committed tables from the same raw tables:
+    their clean rows are then kept, and the ``more`` rows added to them.
     """
-    loans, payments, dimensions = _staging(stage, raw_loans, raw_payments, raw_customers)
+    if just_built:
+        clean = _extended_staging(stage, more_loans, more_payments)
+    else:
+        clean = _staging(stage, raw_loans.unionByName(more_loans), raw_payments.unionByName(more_payments), raw_customers)
+    loans, payments = clean["stg_loans"], clean["stg_payments"]
     stage.keep("dim_dates")
     merged = (_merged_fact(stage, "fct_loan_originations", FC.fct_loan_originations(loans) if new_loans is None else new_loans, "loan_id")
               | _merged_fact(stage, "fct_payments", FC.fct_payments(payments) if new_payments is None else new_payments, "payment_id"))
-    built = stage.put_all(dimensions | merged)
+    built = stage.put_all(_dimensions(clean) | merged)
     fact_loans = built.get("fct_loan_originations")
     _marts(stage, stage.store.read("fct_loan_originations") if fact_loans is None else fact_loans, built["dim_borrowers"], as_of)
 

@@ -37,22 +37,26 @@ def deliver(spark: SparkSession, store: TableStore, delivered: dict[str, DataFra
     that fails leaves every table as it was, and one without new files changes none.
     """
     raw = {name: L.grown(store, name, rows) for name, rows in delivered.items()}
-    if not all(store.exists(name) for name in B.BUILD_ORDER):
+    first = not all(store.exists(name) for name in B.BUILD_ORDER)
+    if first:
         B.full_build(spark, raw["raw_loans"], raw["raw_payments"], raw["raw_customers"], store, as_of)
-    before = {name: raw[name].count() for name in lines} | {name: store.row_count(name) for name in BUILT}
-    staged = {}
+    before, staged = {}, {}
     for name in lines:
-        staged |= L.stage_csv_load(store, lines[name], raw[name], load_time, L.FEEDS[name])
+        key = L.FEEDS[name].key
+        before[name], last_id = raw[name].agg(F.count(F.lit(1)), F.max(key)).first()
+        taken = spark.range(1).select(F.lit(last_id).cast("long").alias(key))
+        staged |= L.stage_csv_load(store, lines[name], taken, load_time, L.FEEDS[name])
+    before |= {name: store.row_count(name) for name in BUILT}
     if not any(staged[L.FEEDS[name].ledger][1] for name in lines):
         return report(spark, before, before)
 
     new = {name: store.read_version(L.FEEDS[name].loaded, staged[L.FEEDS[name].loaded][0]) for name in lines}
     loans = FC.fct_loan_originations(S.stg_loans(latest_lines(S.valid_loans(new["raw_loans"]), "loan_id")))
     payments = FC.fct_payments(S.stg_payments(latest_lines(S.valid_payments(new["raw_payments"]), "payment_id")))
-    for name in lines:
-        raw[name] = raw[name].unionByName(new[name].select(*raw[name].columns))
+    more = {name: new[name].select(*raw[name].columns) for name in lines}
     stage = B.Staging(store, staged)
-    B.rebuild(stage, raw["raw_loans"], raw["raw_payments"], raw["raw_customers"], as_of, loans, payments)
+    B.rebuild(stage, raw["raw_loans"], raw["raw_payments"], raw["raw_customers"], more["raw_loans"], more["raw_payments"], as_of,
+              loans, payments, just_built=first)
     stage.commit()
     after = {name: before[name] + staged[L.FEEDS[name].loaded][1] for name in lines} | {name: stage.staged[name][1] for name in BUILT}
     return report(spark, before, after)

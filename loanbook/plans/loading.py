@@ -69,7 +69,10 @@ class CsvLoadPlan:
 
 
 def plan_csv_load(parsed: DataFrame, existing: DataFrame, load_time: dt.datetime, feed: Feed = LOANS) -> CsvLoadPlan:
-    """Sort ``parsed`` lines into rows and rejects, and assign ids that are unused in ``existing`` rows."""
+    """Sort ``parsed`` lines into rows and rejects, and assign ids that are unused in ``existing`` rows.
+
+    Of these, the one with the greatest id is enough.
+    """
     accepted = parsed.where(F.col("accepted")).drop("accepted", "line")
     with_ids = CSV.assign_ids(accepted, existing.select(feed.key), feed.key)
     return CsvLoadPlan(
@@ -97,8 +100,9 @@ def stage_csv_load(store: TableStore, lines: DataFrame, existing: DataFrame, loa
                    feed: Feed) -> dict[str, tuple[str, int]]:
     """Write what the new files of ``lines`` hold as uncommitted versions: rows, rejects and the file ledger.
 
-    ``existing`` is the raw table so far. The lines are parsed once and written;
-    the ids, the rows and the rejects are then taken from that.
+    ``existing`` is the raw table so far, or its greatest id alone. The lines are
+    parsed once and written; the ids, the rows and the rejects are then taken
+    from that.
     """
     fresh = unloaded_lines(store, lines, feed)
     parsed = store.stage_and_read(f"{feed.table}_parsed", CSV.parse_lines(fresh, feed.fields))

@@ -15,6 +15,9 @@ whole one, the key and every change since, as ``<version>+<key>=<change>,...``,
 and reading it puts the changes over the whole version's rows. A table that is
 written again is whole.
 
+``extend`` writes only rows that come on top. The new version then names every
+folder that holds its rows, as ``<version>&<version>``.
+
 The commit log is a small Parquet table (one row per table per commit); the
 Spark driver only ever reads that log, never table data.
 """
@@ -101,7 +104,7 @@ class TableStore:
     def read_version(self, table: str, version: str) -> DataFrame:
         """One version of a table, committed or not."""
         whole, _, merged = version.partition("+")
-        rows = self.spark.read.parquet(self.version_path(table, whole))
+        rows = self.spark.read.parquet(*[self.version_path(table, part) for part in whole.split("&")])
         if not merged:
             return rows
         key, _, changes = merged.partition("=")
@@ -140,6 +143,14 @@ class TableStore:
         writer.parquet(path)
         return version, int(seen.get["rows"])
 
+    def extend(self, table: str, rows: DataFrame) -> tuple[str, int]:
+        """Stage the table's current version with ``rows`` added, of which only ``rows`` are written; return (version, its rows)."""
+        version, count = self.current_versions()[table]
+        if "+" in version:
+            raise ValueError(f"table {table} holds merged changes and must be written whole before it is extended")
+        added, more = self.stage(table, rows)
+        return f"{version}&{added}", count + more
+
     def stage_and_read(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` written as an uncommitted version and read back, so that it is computed once."""
         return self.read_version(table, self.stage(table, df)[0])

@@ -12,6 +12,7 @@ from loanbook import jobs
 from loanbook.plans import builds as B
 from loanbook.plans import delivery as DL
 from loanbook.plans import loading as L
+from loanbook.plans import staging as S
 from loanbook.schemas import CSV_LINES, PAYMENT_CSV_COLUMNS
 from loanbook.session import shared_dir
 from loanbook.sources.raw import read_raw
@@ -67,6 +68,18 @@ def test_every_table_takes_its_part_of_a_delivery(spark, delivered):
     assert volume == fact.where("date_format(issue_date, 'yyyy-MM') = '2024-10'").count()
 
 
+def test_a_first_delivery_cleans_each_raw_row_once(spark, delivered):
+    store, raw, *_ = delivered
+    committed = {name: [r.version for r in store.commits().where(F.col("table_name") == name).select("version").distinct().orderBy("version").collect()]
+                 for name in ("stg_loans", "stg_payments", "stg_customers")}
+    assert len(committed["stg_customers"]) == 1
+    for table, clean in (("loans", S.stg_loans), ("payments", S.stg_payments)):
+        first, extended = committed[f"stg_{table}"]
+        assert extended.startswith(f"{first}&")
+        stored, rebuilt = store.read(f"stg_{table}"), clean(L.grown(store, f"raw_{table}", raw[f"raw_{table}"]))
+        assert stored.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(stored).isEmpty()
+
+
 def test_the_same_files_change_nothing_and_a_failed_run_leaves_no_trace(spark, delivered, monkeypatch):
     store, raw, known, report = delivered
     before = store.current_versions()

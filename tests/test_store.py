@@ -39,6 +39,23 @@ def test_a_commit_starts_no_python_workers(spark, monkeypatch):
     assert again.commits().select("committed_at").distinct().count() == 1
 
 
+def test_an_extended_table_writes_only_the_added_rows(spark):
+    store = TableStore(spark, shared_dir(spark, "test-store", uuid.uuid4().hex))
+    rows = lambda *keys: spark.createDataFrame([(key, key is None) for key in keys], "k long, is_new boolean")
+    store.write("numbers", rows(1, 2, None).drop("is_new"))
+    for added in ((2, None), ()):
+        store.commit({"numbers": store.extend("numbers", rows(*added).drop("is_new"))})
+    again = TableStore(spark, store.root)
+    assert again.row_count("numbers") == 5
+    assert sorted(str(r.k) for r in again.read("numbers").collect()) == ["1", "2", "2", "None", "None"]
+    assert spark.read.parquet(f"{store.root}/numbers").count() == 5
+
+    store.merge("numbers", rows(1), "k", "is_new")
+    assert store.read("numbers").count() == 5
+    with pytest.raises(ValueError, match="merged changes"):
+        store.extend("numbers", rows(3).drop("is_new"))
+
+
 def test_a_merge_can_stop_on_conflicting_versions(spark, odd_dir):
     store = TableStore(spark, shared_dir(spark, "test-store", uuid.uuid4().hex))
     with pytest.raises(ConflictingVersions):
