First incremental build merges only the updates into the facts

Symptom: incremental_build read and cleaned all raw rows twice on a first run, and read the new staging tables three times to find the few rows that are new to the facts.
Evidence: On 0.12 GB it had read 24,828,262 rows when it was stopped unfinished at over 0.76 GB of disk; on 0.01 GB it read 2,695,933 rows and shuffled 40 MB.
Fix: The run keeps the clean rows that it has just built and takes new fact rows from the updates alone. Every build now writes the newest row per key once before it merges, in place of working it out three times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1557 -> 1287 s, shuffle 4.72 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 4.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 4389 -> 4371 s, shuffle 29.64 -> 26.21 GB, spill 0.00 -> 0.00 GB, read 40.69 -> 26.22 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1024 -> 1024 MB; with hot keys, at 1 GB of input CPU 1275 -> 1257 s, shuffle 4.43 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.38 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -149,6 +149,12 @@ def plan_merge(target: DataFrame | None, fresh: DataFrame, key: str, latest_wins
     return MergePlan(mark, counted, winners, merged)
 
 
+def written_winners(store: TableStore, name: str, plan: MergePlan) -> tuple[DataFrame, int]:
+    """The winners of a merge into fact ``name`` and their number, written once, as the merge reads them for their keys and for their rows."""
+    version, count = store.stage(f"{name}_winners", plan.winners)
+    return store.read_version(f"{name}_winners", version), count
+
+
 def refresh_fact(store: TableStore, name: str, fresh: DataFrame, key: str, latest_wins: bool = True) -> DataFrame:
     """Merge ``fresh`` into stored fact ``name`` (full load if missing); return the stored fact."""
     target = store.read(name) if store.exists(name) else None
@@ -168,10 +174,14 @@ def incremental_build(spark: SparkSession, raw_loans: DataFrame, raw_payments: D
     sources grow to raw plus update rows; the facts take only rows after their
     high-water marks, so a rerun with no new rows changes no table.
     """
-    if not all(store.exists(name) for name in BUILD_ORDER):
+    first = not all(store.exists(name) for name in BUILD_ORDER)
+    new_loans = new_payments = None
+    if first:
         full_build(spark, raw_loans, raw_payments, raw_customers, store, as_of)
+        # The facts now hold every raw row, so only updates can be newer.
+        new_loans, new_payments = FC.fct_loan_originations(S.stg_loans(loan_updates)), FC.fct_payments(S.stg_payments(payment_updates))
     stage = Staging(store)
-    rebuild(stage, raw_loans, raw_payments, raw_customers, loan_updates, payment_updates, as_of)
+    rebuild(stage, raw_loans, raw_payments, raw_customers, loan_updates, payment_updates, as_of, new_loans, new_payments, just_built=first)
     stage.commit()
     return stage.report(spark)
 
@@ -201,11 +211,12 @@ def rebuild(stage: Staging, raw_loans: DataFrame, raw_payments: DataFrame, raw_c
 
 def _merged_fact(stage: Staging, name: str, fresh: DataFrame, key: str) -> dict[str, DataFrame]:
     """The plan of fact ``name`` with ``fresh`` rows merged in; none, and the fact is kept, if no row counts."""
-    plan = plan_merge(stage.store.read(name), fresh, key)
-    if plan.counted.limit(1).count() == 0:
+    fact = stage.store.read(name)
+    winners, count = written_winners(stage.store, name, plan_merge(fact, fresh, key))
+    if not count:
         stage.keep(name)
         return {}
-    return {name: plan.merged}
+    return {name: MG.upsert(fact, winners, key)}
 
 
 def full_refresh(store: TableStore, name: str, rebuilt: DataFrame) -> DataFrame:

@@ -55,6 +55,10 @@ def test_incremental_build_merges_facts_and_rerun_changes_nothing(spark, odd_dir
     assert first["fct_payments"] == sql_count(spark, odd_dir, "fct_payment_upsert")
     compare_with_sql(store.read("fct_loan_originations"), sql_for("fct_loan_upsert"), odd_dir)
     assert first["stg_loans"] == sql_count(spark, odd_dir, "fct_loan_full_refresh")
+    for name in ("stg_loans", "stg_payments", "stg_customers"):  # each clean row is written once, though the first build comes before the updates
+        assert spark.read.parquet(f"{store.root}/{name}").count() == first[name]
+    for name, read in (("fct_loan_originations", "loan_updates"), ("fct_payments", "payment_updates")):
+        assert 0 < spark.read.parquet(f"{store.root}/{name}_winners").count() <= read_raw(spark, odd_dir, read).count()
     before = {name: store.read(name).collect() for name in B.BUILD_ORDER}
     second = {r["table_name"]: r["row_count"] for r in jobs.incremental_build(spark, odd_dir, AS_OF, store=store).collect()}
     assert second == first
