@@ -242,31 +242,37 @@ def _fresh_fact_payments(spark: SparkSession, raw_dir: str, table: str = "paymen
 
 
 def fct_loan_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
-                    latest_wins: bool = True) -> DataFrame:
+                    latest_wins: bool = True, raw_mark: dt.datetime | None = None) -> DataFrame:
     """Loan fact loaded from raw loans, then merged with the loan updates by loan_id.
 
     Without ``latest_wins`` the job stops, and the fact stays as it was, when a
-    key arrives in differing versions.
+    key arrives in differing versions. ``raw_mark``, the newest load time of the
+    raw loans, saves looking for it in a fact that is first loaded here.
     """
     configure(spark)
     store = store or run_store(spark, "fct_loan_upsert")
-    if not store.exists("fct_loan_originations"):
+    if store.exists("fct_loan_originations"):
+        raw_mark = None
+    else:
         store.write("fct_loan_originations", loans_plan(spark, raw_dir))
-    return B.refresh_fact(store, "fct_loan_originations", _fresh_fact_loans(spark, raw_dir), "loan_id", latest_wins)
+    return B.refresh_fact(store, "fct_loan_originations", _fresh_fact_loans(spark, raw_dir), "loan_id", latest_wins, raw_mark)
 
 
 def fct_payment_upsert(spark: SparkSession, raw_dir: str, store: TableStore | None = None,
-                       latest_wins: bool = True) -> DataFrame:
+                       latest_wins: bool = True, raw_mark: dt.datetime | None = None) -> DataFrame:
     """Payment fact loaded from raw payments, then merged with the payment updates by payment_id.
 
     Without ``latest_wins`` the job stops, and the fact stays as it was, when a
-    key arrives in differing versions.
+    key arrives in differing versions. ``raw_mark``, the newest load time of the
+    raw payments, saves looking for it in a fact that is first loaded here.
     """
     configure(spark)
     store = store or run_store(spark, "fct_payment_upsert")
-    if not store.exists("fct_payments"):
+    if store.exists("fct_payments"):
+        raw_mark = None
+    else:
         store.write("fct_payments", FC.fct_payments(staged_payments(spark, raw_dir)))
-    return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id", latest_wins)
+    return B.refresh_fact(store, "fct_payments", _fresh_fact_payments(spark, raw_dir), "payment_id", latest_wins, raw_mark)
 
 
 def fct_loan_full_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -610,8 +616,8 @@ def late_row_repair(spark: SparkSession, raw_dir: str, store: TableStore | None
     configure(spark)
     store = store or run_store(spark, "late_row_repair")
     loan_mark, payment_mark = _marks(spark, raw_dir)
-    fct_loan_upsert(spark, raw_dir, store)
-    fct_payment_upsert(spark, raw_dir, store)
+    fct_loan_upsert(spark, raw_dir, store, raw_mark=loan_mark)
+    fct_payment_upsert(spark, raw_dir, store, raw_mark=payment_mark)
     return RP.repair_facts(store, {
         "fct_loan_originations": (late_rows(_fresh_fact_loans(spark, raw_dir), loan_mark), "loan_updates", "loan_id"),
         "fct_payments": (late_rows(_fresh_fact_payments(spark, raw_dir), payment_mark), "payment_updates", "payment_id")})

@@ -132,14 +132,16 @@ class MergePlan:
     merged: DataFrame
 
 
-def plan_merge(target: DataFrame | None, fresh: DataFrame, key: str, latest_wins: bool = True) -> MergePlan:
+def plan_merge(target: DataFrame | None, fresh: DataFrame, key: str, latest_wins: bool = True,
+               mark: dt.datetime | None = None) -> MergePlan:
     """Plan the keyed high-water-mark merge of ``fresh`` fact rows into ``target``.
 
     ``target=None`` (or an empty target) is a full load of every fresh row,
     still one row per key. Without ``latest_wins`` a key arriving in differing
-    versions stops the merge.
+    versions stops the merge. ``mark`` is the target's high-water mark, if the
+    caller knows it already.
     """
-    mark = MG.high_water_mark(target)
+    mark = MG.high_water_mark(target) if mark is None else mark
     empty = target is None or (mark is None and target.limit(1).count() == 0)
     counted = MG.counted_rows(fresh, mark, empty)
     if not latest_wins:
@@ -155,10 +157,11 @@ def written_winners(store: TableStore, name: str, plan: MergePlan) -> tuple[Data
     return store.read_version(f"{name}_winners", version), count
 
 
-def refresh_fact(store: TableStore, name: str, fresh: DataFrame, key: str, latest_wins: bool = True) -> DataFrame:
-    """Merge ``fresh`` into stored fact ``name`` (full load if missing); return the stored fact."""
+def refresh_fact(store: TableStore, name: str, fresh: DataFrame, key: str, latest_wins: bool = True,
+                 mark: dt.datetime | None = None) -> DataFrame:
+    """Merge ``fresh`` into stored fact ``name`` (full load if missing), whose high-water ``mark`` may be known; return the stored fact."""
     target = store.read(name) if store.exists(name) else None
-    plan = plan_merge(target, fresh, key, latest_wins)
+    plan = plan_merge(target, fresh, key, latest_wins, mark)
     if target is not None and plan.counted.limit(1).count() == 0:
         return target
     store.write(name, plan.merged)

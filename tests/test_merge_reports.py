@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from loanbook import jobs
+from loanbook.operators import merge
 from loanbook.plans import builds, checks
 from loanbook.session import shared_dir
 from loanbook.sources.store import TableStore
@@ -76,6 +78,17 @@ def test_full_refresh_replaces_the_fact_without_merging(spark):
     assert rows(found) == rows(store.read("fact")) == sorted(ARRIVALS, key=str)
 
 
+def test_a_repair_looks_for_no_mark_in_facts_it_has_just_loaded(spark, sf_small, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the fact was read again for a mark that is known")
+
+    expected, store = rows(jobs.late_row_repair(spark, sf_small)), new_store(spark)
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "high_water_mark", refuse)
+        assert rows(jobs.late_row_repair(spark, sf_small, store=store)) == expected != []
+    assert rows(jobs.late_row_repair(spark, sf_small, store=store)) == []
+
+
 def test_members_whose_history_differs_from_the_fact(spark):
     borrowers = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (3, 3), (4, 0)], "member_id long, total_loans long")
     facts = spark.createDataFrame([(1,), (1,), (3,), (None,), (5,)], "member_id long")
